@@ -7,6 +7,8 @@ written partition values read naturally.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -38,9 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     put them under this folder, which every executor of the cluster can reach.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    return root.rstrip("/")
+    # A single-machine session has no shared folder to name; give it a fresh
+    # one of its own so the same code runs unchanged.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="dryline-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def cut_lineage(spark: SparkSession, df):
