@@ -57,3 +57,40 @@ def global_position(df: DataFrame, order_cols: list[str], out: str,
     return (parts.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.col("_off") + ordinal + 1).cast("bigint"))
             .drop("_pid", "_off", "_mid"))
+
+
+def asof_last(values: DataFrame, probes: DataFrame, key: str, probe_id: str, out: str,
+              bucket_seconds: int = 3600) -> DataFrame:
+    """For every probe row add ``out``: the ``value`` of the latest row of
+    ``values`` with the same ``key`` and (ts, seq) <= the probe's (ts, seq).
+
+    ``values`` has key, ts, seq, value; ``probes`` has key, ts, seq, a unique
+    ``probe_id`` and any other columns. Rows are grouped by (key, time
+    bucket), so one busy key is spread over many buckets: each bucket takes
+    the last value of the earlier buckets from a small per-bucket table and
+    finishes the scan on its own rows.
+    """
+    w = bucket_seconds * 1_000_000
+    bucket = F.floor(F.unix_micros("ts") / F.lit(w)).cast("bigint")
+    v = values.select(key, "ts", "seq", "value").withColumn("_b", bucket)
+    p = probes.select(key, "ts", "seq", probe_id).withColumn("_b", bucket)
+    per_bucket = (v.groupBy(key, "_b")
+                  .agg(F.max_by("value", F.struct("ts", "seq")).alias("_blast"))
+                  .unionByName(p.select(key, "_b").distinct()
+                               .withColumn("_blast", F.lit(None).cast("double"))))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (per_bucket.groupBy(key, "_b").agg(F.max("_blast").alias("_blast"))
+             .withColumn("_carry", F.last("_blast", ignorenulls=True).over(earlier))
+             .select(key, "_b", "_carry"))
+    pid_type = probes.schema[probe_id].dataType
+    rows = (v.select(key, "_b", "ts", "seq", "value", F.lit(0).alias("_kind"),
+                     F.lit(None).cast(pid_type).alias(probe_id))
+            .unionByName(p.select(key, "_b", "ts", "seq", F.lit(None).cast("double").alias("value"),
+                                  F.lit(1).alias("_kind"), probe_id)))
+    upto = (Window.partitionBy(key, "_b").orderBy("ts", "seq", "_kind")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    found = (rows.withColumn("_within", F.last("value", ignorenulls=True).over(upto))
+             .where(F.col("_kind") == 1)
+             .join(carry, [key, "_b"], "left")
+             .select(probe_id, F.coalesce("_within", "_carry").alias(out)))
+    return probes.join(found, probe_id, "left")
