@@ -92,24 +92,30 @@ def admit_batch_requests(t: Tables) -> DataFrame:
     mode_c = F.col("operation_mode")
     schedule_bad = (F.when(mode_c == "scheduled", ~F.col("_valid_one"))
                     .otherwise(F.col("_has_delay") | F.col("_has_time")))
-    reason = _first_failure(
+    before_state = [
         (~(F.col("_t_dry_id") & F.col("_t_fruit_id") & F.col("_t_recipe_id")
            & F.col("_t_operation_mode")), "VALIDATION_ERROR"),
         (~mode_c.isin("manual", "scheduled"), "VALIDATION_ERROR"),
         (schedule_bad, "VALIDATION_ERROR"),
         (~F.col("has_access"), "FORBIDDEN"),
-        (F.col("_dryer_known").isNull(), "NOT_FOUND"),
-        (F.col("_dryer_status") != "Idle", "CONFLICT"),
-        (F.col("_busy").isNotNull(), "CONFLICT"),
-        (F.col("_recipe_known").isNull(), "NOT_FOUND"),
-        (F.col("_fruit_known").isNull(), "NOT_FOUND"))
+        (F.col("_dryer_known").isNull(), "NOT_FOUND")]
+    state = [(F.col("_dryer_status") != "Idle", "CONFLICT"),
+             (F.col("_busy").isNotNull(), "CONFLICT")]
+    after_state = [(F.col("_recipe_known").isNull(), "NOT_FOUND"),
+                   (F.col("_fruit_known").isNull(), "NOT_FOUND")]
+    reason = _first_failure(*before_state, *state, *after_state)
     admitted = reason.isNull()
+    # The checks before and after the dryer-state checks, for a replay that
+    # evaluates dryer state itself.
     return j.select("request_id", "ts", "dry_id", "recipe_id", "operation_mode",
                     admitted.alias("admitted"), reason.alias("reason"),
                     F.when(admitted & (mode_c == "scheduled"), F.col("_start"))
                     .alias("scheduled_start_time"),
                     "fruit_id", F.col("caller").alias("app_user_id"),
-                    F.col("_v").alias("_body"))
+                    F.col("_v").alias("_body"),
+                    _first_failure(*before_state).alias("_before_state"),
+                    _first_failure(*after_state).alias("_after_state"),
+                    F.col("_start").alias("_requested_start"))
 
 
 def reschedule_batches(t: Tables) -> DataFrame:
