@@ -13,24 +13,23 @@ from pyspark.sql import functions as F
 # ("61." and ".5" count), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading and trailing white space stripped from payloads: space, tab, CR, LF.
-EDGE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
-
 
 def strip_blanks(c: Column) -> Column:
-    return F.regexp_replace(c, EDGE_BLANKS, "")
+    return F.btrim(c, F.lit(" \t\r\n"))
 
 
 def decimal_text_to_double(c: Column) -> Column:
-    """Parse text that, trimmed, is a finite decimal number; NULL otherwise."""
+    """Parse text that, trimmed, is a finite decimal number; NULL otherwise.
+
+    Java's decimal grammar (sign, digits with optional fraction, optional
+    exponent) is the same as ``DECIMAL_PATTERN``; what the cast accepts beyond
+    it (``NaN``, ``Infinity``, hex, ``d``/``f`` suffixes, non-ASCII digits)
+    always carries a character outside ``0-9 + - . e E``. So a character-set
+    test plus ``try_cast`` decides like the pattern, without running a regex
+    on every payload.
+    """
     t = strip_blanks(c)
     value = t.try_cast("double")
+    only_number_chars = (F.length(t) > 0) & (F.length(F.translate(t, "0123456789+-.eE", "")) == 0)
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(t.rlike(DECIMAL_PATTERN) & finite, value)
-
-
-def strip_trailing_zero(c: Column) -> Column:
-    """Render a double as text the way a JavaScript template prints numbers
-    in plain range: ``120.0`` becomes ``120``, ``58.3`` stays."""
-    s = c.cast("string")
-    return F.regexp_replace(s, r"\.0$", "")
+    return F.when(only_number_chars & finite, value)

@@ -9,17 +9,20 @@ Plan, built for sensors that carry a large share of all readings:
 
 1. Range-partition the readings by (sensor_id, ts, seq) and sort within
    partitions. A hot sensor is spread over many consecutive partitions
-   instead of landing in one task. The partitions are materialised in the
-   checkpoint folder.
-2. A map-only pass folds every partition independently and reports, per
-   partition, its first and last sensor and the last sensor's final state.
-3. A sensor continuing across a partition boundary needs the state it had at
-   the end of the previous partition. That state is guessed from step 2 and
-   checked by folding again with the guesses; a changed state is fed forward
-   until nothing changes. Folds started from different states meet at the
-   first reading both accept, so one check usually settles every boundary.
-   Only the per-partition summary (one row per partition) reaches the driver.
-4. The final map-only pass folds each partition from its settled start state.
+   instead of landing in one task.
+2. One map-only pass folds every partition as if each sensor started fresh
+   in it, and materialises the decisions (with the inputs) in the checkpoint
+   folder, together with one summary row per partition: its first and last
+   sensor and the last sensor's final state.
+3. Only a sensor that continues across a partition boundary can be decided
+   differently: it starts the next partition with the state the previous one
+   ended in. Those states are chained from the summaries (one row per
+   partition reaches the driver); a partition holding a single sensor passes
+   its state on, so such partitions are folded again from their carried-in
+   state until no state changes. Folds from different start states agree
+   from the first reading both accept, so this settles quickly.
+4. The partitions that start with a carried-in state are folded once more
+   from it; all others keep the decisions of step 2.
 """
 
 from __future__ import annotations
@@ -30,19 +33,24 @@ from pyspark.sql import functions as F
 
 from dryline.session import cut_lineage
 
-OUTPUT_SCHEMA = ("seq long, sensor_id long, ts timestamp, value double, updated boolean, "
-                 "reason string")
-SUMMARY_SCHEMA = "pid long, first_sensor long, last_sensor long, last_value double, rows long"
+OUTPUT_COLUMNS = ["seq", "sensor_id", "ts", "value", "updated", "reason"]
+_FOLD_SCHEMA = ("seq long, sensor_id long, ts timestamp, value double, width double, "
+                "_seed boolean, _known boolean, _pid long, updated boolean, reason string, "
+                "_summary boolean, _first long, _last long, _last_value double")
+_SUMMARY_ONLY = "_pid long, _first long, _last long, _last_value double"
 
 
-def _fold(batches, carry: dict[int, tuple[int, float]], summary: bool):
-    """Fold sorted rows of one partition; ``carry`` maps a partition index to
+def _arrow(schema: str) -> pa.Schema:
+    types = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(),
+             "string": pa.string(), "timestamp": pa.timestamp("us", tz="UTC")}
+    return pa.schema([(n, types[t]) for n, t in (f.split() for f in schema.split(", "))])
+
+
+def _fold(batches, carry: dict[int, tuple[int, float]], summary_only: bool = False):
+    """Fold sorted rows of one partition. ``carry`` maps a partition index to
     (sensor, last accepted value) for a sensor continuing from before it."""
-    cur = None
-    last = None
-    pid = None
-    first_sensor = None
-    rows = 0
+    out_schema = _arrow(_SUMMARY_ONLY if summary_only else _FOLD_SCHEMA)
+    cur = last = pid = first_sensor = None
     for rb in batches:
         n = rb.num_rows
         if n == 0:
@@ -51,10 +59,15 @@ def _fold(batches, carry: dict[int, tuple[int, float]], summary: bool):
         val = rb.column("value").to_pylist()
         width = rb.column("width").to_pylist()
         seed = rb.column("_seed").to_pylist()
+        known = rb.column("_known").to_pylist()
         if pid is None:
             pid = rb.column("_pid")[0].as_py()
         upd = [False] * n
+        reason = [None] * n
         for i in range(n):
+            if not known[i]:
+                reason[i] = "sensor_not_found"
+                continue
             s = sid[i]
             if s != cur:
                 cur = s
@@ -71,30 +84,34 @@ def _fold(batches, carry: dict[int, tuple[int, float]], summary: bool):
             if last is None or abs(v - last) >= width[i]:
                 upd[i] = True
                 last = v
-        rows += n
-        if not summary:
-            keep = pa.array([not x for x in seed])
-            out = pa.RecordBatch.from_arrays(
-                [rb.column("seq"), rb.column("sensor_id"), rb.column("ts"), rb.column("value"),
-                 pa.array(upd, pa.bool_()),
-                 pa.array([None if u else "below_sensor_threshold" for u in upd], pa.string())],
-                names=["seq", "sensor_id", "ts", "value", "updated", "reason"])
-            yield out.filter(keep)
-    if summary and pid is not None:
-        yield pa.RecordBatch.from_pylist(
-            [{"pid": pid, "first_sensor": first_sensor, "last_sensor": cur, "last_value": last,
-              "rows": rows}],
-            schema=pa.schema([("pid", pa.int64()), ("first_sensor", pa.int64()),
-                              ("last_sensor", pa.int64()), ("last_value", pa.float64()),
-                              ("rows", pa.int64())]))
-
-
-def _carry_from(summaries: list) -> dict[int, tuple[int, float]]:
+            else:
+                reason[i] = "below_sensor_threshold"
+        if not summary_only:
+            cols = {name: rb.column(name) for name in
+                    ("seq", "sensor_id", "ts", "value", "width", "_seed", "_known", "_pid")}
+            cols["ts"] = cols["ts"].cast(pa.timestamp("us", tz="UTC"))
+            cols["updated"] = pa.array(upd, pa.bool_())
+            cols["reason"] = pa.array(reason, pa.string())
+            cols["_summary"] = pa.array([False] * n, pa.bool_())
+            for name, typ in (("_first", pa.int64()), ("_last", pa.int64()),
+                              ("_last_value", pa.float64())):
+                cols[name] = pa.nulls(n, typ)
+            yield pa.RecordBatch.from_arrays([cols[f.name] for f in out_schema], schema=out_schema)
+    if pid is None:
+        return
+    row = {"_pid": pid, "_first": first_sensor, "_last": cur, "_last_value": last}
+    if not summary_only:
+        row.update({"_summary": True, "_seed": False, "_known": False})
+    yield pa.RecordBatch.from_pylist([row], schema=out_schema)
+
+
+def _chain(summaries: dict[int, dict]) -> dict[int, tuple[int, float]]:
     carry: dict[int, tuple[int, float]] = {}
     prev = None
-    for row in sorted(summaries, key=lambda r: r["pid"]):
-        if prev is not None and prev["last_sensor"] == row["first_sensor"]:
-            carry[row["pid"]] = (row["first_sensor"], prev["last_value"])
+    for pid in sorted(summaries):
+        row = summaries[pid]
+        if prev is not None and row["_first"] is not None and prev["_last"] == row["_first"]:
+            carry[pid] = (row["_first"], prev["_last_value"])
         prev = row
     return carry
 
@@ -112,33 +129,49 @@ def deadband(readings: DataFrame, sensors: DataFrame, initial: DataFrame | None
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     widths = sensors.select("sensor_id", F.coalesce("threshold", F.lit(0.0)).alias("width"),
                             F.lit(True).alias("_known"))
-    joined = readings.select("seq", "sensor_id", "ts", "value").join(widths, "sensor_id", "left")
-    unknown = (joined.where(F.col("_known").isNull())
-               .select("seq", "sensor_id", "ts", "value", F.lit(False).alias("updated"),
-                       F.lit("sensor_not_found").alias("reason")))
-    known = joined.where(F.col("_known")).select("seq", "sensor_id", "ts", "value", "width",
-                                                 F.lit(False).alias("_seed"))
+    rows = (readings.select("seq", "sensor_id", "ts", "value").join(widths, "sensor_id", "left")
+            .select("seq", "sensor_id", "ts", "value", "width",
+                    F.coalesce("_known", F.lit(False)).alias("_known"),
+                    F.lit(False).alias("_seed")))
     if initial is not None:
         seeds = (initial.join(widths, "sensor_id")
                  .select(F.lit(None).cast("bigint").alias("seq"), "sensor_id",
                          F.lit(None).cast("timestamp").alias("ts"),
-                         F.col("last_value").alias("value"), "width", F.lit(True).alias("_seed")))
-        known = known.unionByName(seeds)
+                         F.col("last_value").alias("value"), "width", "_known",
+                         F.lit(True).alias("_seed")))
+        rows = rows.unionByName(seeds)
     order = ["sensor_id", F.col("_seed").desc(), "ts", "seq"]
-    parts = (known.repartitionByRange(n, "sensor_id", F.col("_seed").desc(), "ts", "seq")
+    parts = (rows.repartitionByRange(n, "sensor_id", F.col("_seed").desc(), "ts", "seq")
              .sortWithinPartitions(*order)
              .withColumn("_pid", F.spark_partition_id().cast("bigint")))
-    parts = cut_lineage(spark, parts)
+    fresh = cut_lineage(spark, parts.mapInArrow(lambda it: _fold(it, {}), _FOLD_SCHEMA))
 
-    carry: dict[int, tuple[int, float]] = {}
+    summaries = {r["_pid"]: r.asDict() for r in
+                 fresh.where(F.col("_summary")).select("_pid", "_first", "_last", "_last_value")
+                 .collect()}
+    inputs = fresh.where(~F.col("_summary")).select("seq", "sensor_id", "ts", "value", "width",
+                                                    "_seed", "_known", "_pid")
+    carry = _chain(summaries)
     while True:
-        current = dict(carry)
-        summaries = [r.asDict() for r in
-                     parts.mapInArrow(lambda it: _fold(it, current, True), SUMMARY_SCHEMA).collect()]
-        guessed = _carry_from(summaries)
-        if guessed == carry:
+        # Single-sensor partitions pass a carried-in state on; fold them again.
+        relay = [p for p in carry if summaries[p]["_first"] == summaries[p]["_last"]]
+        if relay:
+            current = dict(carry)
+            redo = (inputs.where(F.col("_pid").isin(relay))
+                    .mapInArrow(lambda it: _fold(it, current, True), _SUMMARY_ONLY).collect())
+            for r in redo:
+                summaries[r["_pid"]] = {**summaries[r["_pid"]], "_last_value": r["_last_value"]}
+        again = _chain(summaries)
+        if again == carry:
             break
-        carry = guessed
+        carry = again
+
     settled = dict(carry)
-    decided = parts.mapInArrow(lambda it: _fold(it, settled, False), OUTPUT_SCHEMA)
-    return decided.unionByName(unknown)
+    decided = fresh.where(~F.col("_summary") & ~F.col("_seed"))
+    if not settled:
+        return decided.select(*OUTPUT_COLUMNS)
+    redone = (inputs.where(F.col("_pid").isin(list(settled)))
+              .mapInArrow(lambda it: _fold(it, settled), _FOLD_SCHEMA)
+              .where(~F.col("_summary") & ~F.col("_seed")))
+    kept = decided.where(~F.col("_pid").isin(list(settled)))
+    return kept.select(*OUTPUT_COLUMNS).unionByName(redone.select(*OUTPUT_COLUMNS))

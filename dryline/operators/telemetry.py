@@ -190,24 +190,30 @@ def attach_runs(events: DataFrame, runs: DataFrame, ts_col: str, dry_col: str) -
 
     Events and runs meet on (dryer, hour bucket), so an event is compared only
     with runs of its own hour, and a hot dryer's events spread over many keys.
+    Every event falls in exactly one bucket, so the pick of the best run is
+    grouped by (dryer, bucket, event) and reuses the join's partitioning.
     ``events`` needs a unique ``_eid`` column.
     """
     horizon = events.agg(F.max(ts_col).alias("_horizon"))
     b = (run_buckets(runs.select("batch_id", "dry_id", "start_time", "end_time", "recipe_id",
                                  "threshold_enabled").crossJoin(horizon))
-         .select(F.col("dry_id").alias("_rdry"), "_bucket",
+         .select(F.col("dry_id").alias("_rdry"), F.col("_bucket").alias("_rb"),
                  F.struct("start_time", "batch_id", "end_time", "recipe_id",
                           "threshold_enabled").alias("_run")))
     w = RUN_BUCKET_SECONDS * 1_000_000
-    e = events.withColumn("_bucket", F.floor(micros(ts_col) / F.lit(w)).cast("bigint"))
-    hits = (e.select("_eid", F.col(dry_col).alias("_rdry"), "_bucket", F.col(ts_col).alias("_ts"))
-            .join(b, ["_rdry", "_bucket"])
-            .where((F.col("_run.start_time") <= F.col("_ts"))
-                   & (F.col("_run.end_time").isNull() | (F.col("_ts") < F.col("_run.end_time"))))
-            .groupBy("_eid")
-            .agg(F.max_by("_run", F.struct(F.col("_run.start_time"), F.col("_run.batch_id")))
-                 .alias("run")))
-    return e.drop("_bucket").join(hits, "_eid", "left")
+    cols = [c for c in events.columns]
+    e = (events.withColumn("_bucket", F.floor(micros(ts_col) / F.lit(w)).cast("bigint"))
+         .withColumn("_edry", F.col(dry_col)))
+    ts = F.col(ts_col)
+    covers = ((F.col("_edry") == F.col("_rdry")) & (F.col("_bucket") == F.col("_rb"))
+              & (F.col("_run.start_time") <= ts)
+              & (F.col("_run.end_time").isNull() | (ts < F.col("_run.end_time"))))
+    picked = (e.join(b, covers, "left")
+              .groupBy("_edry", "_bucket", "_eid")
+              .agg(F.first(F.struct(*[F.col(c) for c in cols if c != "_eid"])).alias("_e"),
+                   F.max_by("_run", F.struct(F.col("_run.start_time"), F.col("_run.batch_id")))
+                   .alias("run")))
+    return picked.select("_eid", *[F.col("_e." + c).alias(c) for c in cols if c != "_eid"], "run")
 
 
 def attach_running_batch(t: Tables, accepted: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -54,8 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
+    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once instead of once for the action and again for the checkpoint files.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
