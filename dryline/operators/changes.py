@@ -18,6 +18,7 @@ from dryline.functions import json as J
 from dryline.functions.time import add_seconds
 from dryline.operators import scope
 from dryline.operators.controls import json_id
+from dryline.operators.ordered import global_position
 from dryline.schemas import (ACTION_TYPES, CONTROL_STATUSES, CONTROL_TYPES, CP_OPERATORS,
                              DRYER_STATUSES, FILE_FORMATS, REPORT_TYPES, SENSOR_TYPES)
 from dryline.sources.tables import Tables
@@ -261,10 +262,9 @@ def replaced_policy_snapshot(t: Tables, results: DataFrame) -> DataFrame:
     last = (results.where(F.col("accepted"))
             .groupBy("policy_id")
             .agg(F.max_by("_actions", F.struct(*ORDER)).alias("_new")))
+    exploded = last.select("policy_id", F.posexplode("_new").alias("_pos", "a"))
     top = t.policy_action.agg(F.max("action_id").alias("_top"))
-    numbered = (last.crossJoin(top)
-                .select("policy_id", F.posexplode("_new").alias("_pos", "a"), "_top")
-                .withColumn("_rank", F.dense_rank().over(Window.orderBy("policy_id", "_pos")))
+    numbered = (global_position(exploded, ["policy_id", "_pos"], "_rank").crossJoin(top)
                 .groupBy("policy_id")
                 .agg(F.array_sort(F.collect_list(F.struct(
                     (F.coalesce("_top", F.lit(0)) + F.col("_rank")).cast("bigint").alias("action_id"),

@@ -172,6 +172,18 @@ def alert_rate_by_dryer(t: Tables) -> DataFrame:
                         .otherwise(F.lit(0.0))))
 
 
+def alert_rate_by_area(t: Tables) -> DataFrame:
+    """Per area: log rows of runs on its dryers, trigger rows among them and their ratio."""
+    per_area = (_log_counts_by_dryer(t).join(t.dryer.select("dry_id", "area_id"), "dry_id")
+                .groupBy("area_id")
+                .agg(F.sum("log_rows").alias("log_rows"), F.sum("triggers").alias("triggers")))
+    return (t.area.select("area_id", "area_name").join(per_area, "area_id", "left")
+            .select("area_id", "area_name", _zero("log_rows"), _zero("triggers"))
+            .withColumn("alert_rate", F.when(F.col("log_rows") > 0,
+                                             F.col("triggers") / F.col("log_rows"))
+                        .otherwise(F.lit(0.0))))
+
+
 def alert_hourly_heatmap(t: Tables) -> DataFrame:
     """Trigger rows and all rows per (weekday, hour of day), all 168 cells."""
     spark = t.spark

@@ -20,3 +20,11 @@ def build_plant_log(spark: SparkSession, location: str) -> DataFrame:
 def ingest_telemetry(spark: SparkSession, location: str) -> DataFrame:
     """Log rows of the telemetry job: accepted readings, rule triggers and switches."""
     return eventlog.ingest_telemetry(load_tables(spark, location))["log"]
+
+
+def policy_switch_outbox(spark: SparkSession, location: str) -> DataFrame:
+    """Broker messages telling devices the status fired policies switched them to."""
+    t = load_tables(spark, location)
+    accepted, _ = eventlog.reading_events(t)
+    switches, _ = eventlog.rule_events(t, accepted)
+    return eventlog.switch_outbox(t, switches)

@@ -311,6 +311,24 @@ FROM dryer d LEFT JOIN c USING (dry_id)
 """
 
 
+def alert_rate_by_area(spark: SparkSession, location: str) -> DataFrame:
+    """Alert rate per area: trigger rows over all log rows of runs on its dryers."""
+    return reports.alert_rate_by_area(load_tables(spark, location))
+
+
+ALERT_RATE_BY_AREA_SQL = """
+WITH c AS (SELECT d.area_id, count(*) AS log_rows,
+                  count(*) FILTER (WHERE l.log_style = 'sensor_trigger') AS triggers
+           FROM plant_log l JOIN batch_run b ON b.batch_id = l.batch_id
+           JOIN dryer d ON d.dry_id = b.dry_id GROUP BY 1)
+SELECT a.area_id, a.area_name, coalesce(c.log_rows, 0) AS log_rows,
+       coalesce(c.triggers, 0) AS triggers,
+       CASE WHEN coalesce(c.log_rows, 0) = 0 THEN 0.0 ELSE c.triggers / c.log_rows END
+         AS alert_rate
+FROM area a LEFT JOIN c USING (area_id)
+"""
+
+
 def alert_hourly_heatmap(spark: SparkSession, location: str) -> DataFrame:
     return reports.alert_hourly_heatmap(load_tables(spark, location))
 

@@ -53,5 +53,10 @@ def device_on_off_durations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def control_outbox_messages(spark: SparkSession, location: str) -> DataFrame:
+    """Broker messages announcing every replayed device status change,
+    appended to the outbox table."""
+    from dryline.sources import sinks
     t = load_tables(spark, location)
-    return controls.control_outbox_messages(t, controls.control_state_history(t))
+    out = controls.control_outbox_messages(t, controls.control_state_history(t))
+    sinks.append(out, "outbox", sinks.run_key(location, "control_outbox_messages"))
+    return out

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dryline.functions.time import ts_lit
-from dryline.operators import phases
+from dryline.operators import phases, snapshots
+from dryline.sources import sinks
 from dryline.sources.tables import load_tables
 
 # End of the reporting period: the clock at which progress and ticks are evaluated.
@@ -73,8 +74,18 @@ LEFT JOIN tl ON tl.recipe_id = b.recipe_id AND tl.rn = cur.rn
 """
 
 
-def advance_scheduled_batches(spark: SparkSession, location: str) -> DataFrame:
-    return phases.advance_scheduled_batches(load_tables(spark, location), ts_lit(PERIOD_END))
+def advance_scheduled_batches(spark: SparkSession, location: str,
+                              as_of: str = PERIOD_END) -> DataFrame:
+    """Scheduler tick at ``as_of``: decide every running scheduled run, write the
+    new run and dryer tables and append batch_end and phase-entry log rows."""
+    t = load_tables(spark, location)
+    decisions = phases.advance_scheduled_batches(t, ts_lit(as_of))
+    key = sinks.run_key(location, "advance_scheduled_batches", as_of)
+    effects = snapshots.advance_tick(t, decisions, ts_lit(as_of))
+    sinks.write_snapshot(effects["batch_run"], "batch_run", key)
+    sinks.write_snapshot(effects["dryer"], "dryer", key)
+    sinks.append(effects["log"], "scheduler_log", key)
+    return decisions
 
 
 ADVANCE_SCHEDULED_BATCHES_SQL = """
@@ -103,8 +114,19 @@ FROM o LEFT JOIN ph USING (batch_id) LEFT JOIN tl ON tl.recipe_id = o.recipe_id
 """
 
 
-def start_due_batches(spark: SparkSession, location: str) -> DataFrame:
-    return phases.start_due_batches(load_tables(spark, location), ts_lit(START_TICK))
+def start_due_batches(spark: SparkSession, location: str, as_of: str = START_TICK) -> DataFrame:
+    """Scheduler tick at ``as_of``: start due runs on idle dryers, write the new
+    run and dryer tables, append start and skip log rows and the first phase's
+    device actions."""
+    t = load_tables(spark, location)
+    decisions = phases.start_due_batches(t, ts_lit(as_of))
+    key = sinks.run_key(location, "start_due_batches", as_of)
+    effects = snapshots.start_tick(t, decisions, ts_lit(as_of))
+    sinks.write_snapshot(effects["batch_run"], "batch_run", key)
+    sinks.write_snapshot(effects["dryer"], "dryer", key)
+    sinks.append(effects["log"], "scheduler_log", key)
+    sinks.append(effects["phase_actions"], "phase_actions_issued", key)
+    return decisions
 
 
 START_DUE_BATCHES_SQL = """

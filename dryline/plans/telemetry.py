@@ -6,7 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+
 from dryline.operators import telemetry as tm
+from dryline.session import cut_lineage
+from dryline.sources import sinks
 from dryline.sources.tables import load_tables
 
 # Minutes per bucket of the climate chart series.
@@ -114,7 +118,21 @@ def deadband_filter(spark: SparkSession, location: str) -> DataFrame:
 
 
 def latest_sensor_values(spark: SparkSession, location: str) -> DataFrame:
-    return tm.latest_sensor_values(load_tables(spark, location)).drop("seq")
+    """Latest accepted value per sensor, upserted into the sensor_latest
+    snapshot: per sensor the row with the later (updated_at, seq) wins."""
+    t = load_tables(spark, location)
+    latest = tm.latest_sensor_values(t)
+    key = sinks.run_key(location, "sensor_latest")
+    path = f"{sinks.output_root(spark)}/sensor_latest/snapshot={key}"
+    try:
+        earlier = spark.read.parquet(path).select("sensor_id", "last_value", "updated_at", "seq")
+        merged = tm.merge_latest(earlier, latest)
+    except AnalysisException:
+        merged = latest
+    # Materialise before replacing the snapshot the merge may read from.
+    merged = cut_lineage(spark, merged)
+    sinks.write_snapshot(merged, "sensor_latest", key)
+    return merged.drop("seq")
 
 
 def sensor_status(spark: SparkSession, location: str) -> DataFrame:
