@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryline.functions import json as J
-from dryline.functions.time import seconds_between
+from dryline.functions.time import seconds_between, utc_date
 from dryline.operators import scope
 from dryline.sources.tables import Tables
 
@@ -69,29 +69,71 @@ def direct_executes(t: Tables) -> DataFrame:
                     set_to.alias("set_to")))
 
 
+def _flip(status: Column) -> Column:
+    return F.when(status == "active", F.lit("inactive")).otherwise(F.lit("active"))
+
+
+def _flip_if(status: Column, odd: Column) -> Column:
+    return F.when(odd, _flip(status)).otherwise(status)
+
+
+def _with_day_carry(events: DataFrame) -> DataFrame:
+    """Add ``_day`` and ``_state_in``: each device's status when its UTC day of
+    events begins, from a small per-(device, day) table, so no window spans a
+    device's whole history."""
+    is_set = F.col("set_to").isNotNull()
+    order = F.struct("ts", "request_id")
+    ev = events.withColumn("_day", utc_date("ts"))
+    per_day = (ev.groupBy("control_id", "_day")
+               .agg(F.max_by("set_to", F.when(is_set, order)).alias("_last_set"),
+                    F.max(F.when(is_set, order)).alias("_last_set_at"),
+                    F.sum(F.when(is_set, 0).otherwise(1)).alias("_toggles"),
+                    F.collect_list(F.when(~is_set, order)).alias("_toggle_at")))
+    per_day = (per_day
+               .withColumn("_after", F.when(F.col("_last_set_at").isNull(), F.col("_toggles"))
+                           .otherwise(F.size(F.filter("_toggle_at", lambda o: o > F.col(
+                               "_last_set_at")))))
+               .drop("_toggle_at"))
+    days = Window.partitionBy("control_id").orderBy("_day")
+    before = days.rowsBetween(Window.unboundedPreceding, -1)
+    with_sum = per_day.withColumn("_cum", F.coalesce(F.sum("_toggles").over(before), F.lit(0)))
+    last = F.last(F.when(F.col("_last_set").isNotNull(),
+                         F.struct(F.col("_cum").alias("cum"), F.col("_toggles").alias("t"),
+                                  F.col("_after").alias("k"), F.col("_last_set").alias("v"))),
+                  ignorenulls=True).over(before)
+    carry = with_sum.withColumn("_ls", last)
+    # toggles since the last absolute setting before the day, and that setting
+    since = F.when(F.col("_ls").isNull(), F.col("_cum")).otherwise(
+        F.col("_ls.k") + F.col("_cum") - F.col("_ls.cum") - F.col("_ls.t"))
+    base = F.coalesce(F.col("_ls.v"), F.lit("inactive"))
+    state_in = _flip_if(base, since % 2 == 1)
+    carry = carry.select("control_id", "_day", state_in.alias("_state_in"))
+    return ev.join(carry, ["control_id", "_day"])
+
+
 def control_state_history(t: Tables, manual: DataFrame | None = None) -> DataFrame:
     """Status of each device after every event, last write winning.
 
     A toggle flips the status; the status after an event is the last
-    absolute setting before it (``inactive`` at first) flipped once per
-    toggle since, which two windows per device express without a fold.
+    absolute setting before it flipped once per toggle since. Each device's
+    day of events starts from the status carried in from earlier days, and
+    two windows per (device, day) finish the day.
     """
     m = manual if manual is not None else manual_control_actions(t)
     manual_events = (m.where(F.col("accepted"))
                      .select("request_id", "control_id", "ts", F.lit("manual").alias("source"),
                              F.col("status").alias("set_to")))
-    events = manual_events.unionByName(direct_executes(t))
-    order = Window.partitionBy("control_id").orderBy("ts", "request_id")
+    events = _with_day_carry(manual_events.unionByName(direct_executes(t)))
+    order = Window.partitionBy("control_id", "_day").orderBy("ts", "request_id")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     is_set = F.col("set_to").isNotNull()
     with_group = (events.withColumn("_grp", F.sum(F.when(is_set, 1).otherwise(0)).over(upto))
                   .withColumn("_base", F.coalesce(F.last("set_to", ignorenulls=True).over(upto),
-                                                  F.lit("inactive"))))
-    in_group = (Window.partitionBy("control_id", "_grp").orderBy("ts", "request_id")
+                                                  F.col("_state_in"))))
+    in_group = (Window.partitionBy("control_id", "_day", "_grp").orderBy("ts", "request_id")
                 .rowsBetween(Window.unboundedPreceding, 0))
     flips = F.sum(F.when(is_set, 0).otherwise(1)).over(in_group)
-    flipped = F.when(F.col("_base") == "active", F.lit("inactive")).otherwise(F.lit("active"))
-    status = F.when(flips % 2 == 0, F.col("_base")).otherwise(flipped)
+    status = _flip_if(F.col("_base"), flips % 2 == 1)
     return with_group.select("request_id", "control_id", "ts", "source", status.alias("status"))
 
 
@@ -109,13 +151,25 @@ def control_final_state(t: Tables, history: DataFrame) -> DataFrame:
 
 
 def device_on_off_durations(history: DataFrame, as_of: Column) -> DataFrame:
-    """Seconds each device spent active and inactive after its first event, and its switches."""
-    order = Window.partitionBy("control_id").orderBy("ts", "request_id")
-    nxt = F.coalesce(F.lead("ts").over(order), as_of)
+    """Seconds each device spent active and inactive after its first event, and
+    its switches. Each (device, day) is scanned on its own; the next day's first
+    event and the previous day's last status come from a small per-day table."""
+    ev = history.withColumn("_day", utc_date("ts"))
+    order = F.struct("ts", "request_id")
+    per_day = (ev.groupBy("control_id", "_day")
+               .agg(F.min("ts").alias("_first_ts"),
+                    F.max_by("status", order).alias("_last_status")))
+    days = Window.partitionBy("control_id").orderBy("_day")
+    per_day = per_day.select("control_id", "_day",
+                             F.lead("_first_ts").over(days).alias("_next_day_ts"),
+                             F.lag("_last_status").over(days).alias("_prev_day_status"))
+    inside = Window.partitionBy("control_id", "_day").orderBy("ts", "request_id")
+    ev = ev.join(per_day, ["control_id", "_day"])
+    nxt = F.coalesce(F.lead("ts").over(inside), F.col("_next_day_ts"), as_of)
     held = F.greatest(F.lit(0.0), seconds_between(F.col("ts"), nxt))
-    prev = F.coalesce(F.lag("status").over(order), F.lit("inactive"))
-    spans = history.select("control_id", "status", held.alias("_held"),
-                           (F.col("status") != prev).alias("_switch"))
+    prev = F.coalesce(F.lag("status").over(inside), F.col("_prev_day_status"), F.lit("inactive"))
+    spans = ev.select("control_id", "status", held.alias("_held"),
+                      (F.col("status") != prev).alias("_switch"))
     return (spans.groupBy("control_id")
             .agg(F.sum(F.when(F.col("status") == "active", F.col("_held")).otherwise(0.0))
                  .alias("active_seconds"),

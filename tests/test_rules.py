@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import os
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from dryline.operators import controls, rules
@@ -92,7 +93,6 @@ def test_execute_value_truthiness(spark):
     bodies = ['{}', '{"value": true}', '{"value": 0}', '{"value": "inactive"}', '{"value": ""}',
               '{"value": null}', '{"value": 2.5}', '{"value": [1]}']
     rows = [(i + 1, i, 1, "control_execute", 1, b) for i, b in enumerate(bodies)]
-    import datetime as dt
     base = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
     req = spark.createDataFrame(
         [(r, base + dt.timedelta(minutes=m), u, a, tg, b) for r, m, u, a, tg, b in rows],
@@ -113,4 +113,55 @@ def test_execute_value_truthiness(spark):
     got = {r.request_id: r.set_to for r in controls.direct_executes(b).collect()}
     assert got == {1: None, 2: "active", 3: "inactive", 4: "active", 5: "inactive",
                    6: "inactive", 7: "active", 8: "active"}
-    json.loads(bodies[1])
+
+
+def test_device_replay_across_days_matches_model(spark):
+    # made-up commands for the test: toggles and settings over several days
+    import random
+    rnd = random.Random(3)
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows, rid = [], 0
+    for _ in range(400):
+        rid += 1
+        value = rnd.choice(["{}", '{"value": true}', '{"value": 0}', "{}", "{}"])
+        rows.append((rid, base + dt.timedelta(hours=rnd.uniform(0, 24 * 6)), 1,
+                     "control_execute", rnd.choice([1, 2]), value))
+    req = spark.createDataFrame(rows, "request_id long, ts timestamp, app_user_id long, "
+                                "action string, target_id long, body string")
+    t = load_tables(spark, os.path.join(data_root(), "sf0.001"))
+
+    class Bundle:
+        pass
+    b = Bundle()
+    b.requests = lambda *a: req.where(F.col("action").isin(*a)) if a else req
+    b.control_device = spark.createDataFrame([(1, 1), (2, 1)], "control_id long, dry_id long")
+    b.app_user = spark.createDataFrame(
+        [(1, True, True, [])], "app_user_id long, is_admin boolean, is_active boolean, "
+        "grants array<struct<scope_id:long,area_id:long,dry_id:long>>")
+    b.user_scope = t.user_scope.limit(0)
+    b.dryer = t.dryer
+    b.batch_run = t.batch_run.limit(0)
+    manual = spark.createDataFrame([], "request_id long, control_id long, ts timestamp, "
+                                   "accepted boolean, status string")
+    got = {r.request_id: r.status for r in controls.control_state_history(b, manual).collect()}
+    state, expected, active, switches, last_ts = {}, {}, {}, {}, {}
+    end = base + dt.timedelta(days=8)
+    for rid, ts, _, _, cid, body in sorted(rows, key=lambda r: (r[1], r[0])):
+        cur = state.get(cid, "inactive")
+        if body == "{}":
+            new = "inactive" if cur == "active" else "active"
+        else:
+            new = "active" if "true" in body else "inactive"
+        if cid in last_ts and cur == "active":
+            active[cid] = active.get(cid, 0.0) + (ts - last_ts[cid]).total_seconds()
+        switches[cid] = switches.get(cid, 0) + (new != cur)
+        state[cid], expected[rid], last_ts[cid] = new, new, ts
+    assert got == expected
+    history = controls.control_state_history(b, manual)
+    end_col = F.lit(end).cast("timestamp")
+    dur = {r.control_id: (round(r.active_seconds, 3), r.switches)
+           for r in controls.device_on_off_durations(history, end_col).collect()}
+    for cid in state:
+        if state[cid] == "active":
+            active[cid] = active.get(cid, 0.0) + (end - last_ts[cid]).total_seconds()
+        assert dur[cid] == (round(active.get(cid, 0.0), 3), switches[cid])
