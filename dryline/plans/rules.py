@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dryline.functions.time import ts_lit
 from dryline.operators import controls, rules
 from dryline.operators import telemetry as tm
+from dryline.plans.changes import ACCESS_SQL
 from dryline.plans.runs import PERIOD_END
 from dryline.sources.tables import Tables, load_tables
 
@@ -38,6 +39,43 @@ def manual_control_actions(spark: SparkSession, location: str) -> DataFrame:
     return controls.manual_control_actions(load_tables(spark, location))
 
 
+MANUAL_CONTROL_ACTIONS_SQL = "WITH" + ACCESS_SQL + """,
+r AS (SELECT DISTINCT ON (request_id) * FROM api_request WHERE action = 'batch_control'),
+p AS (SELECT r.*,
+             coalesce(json_type(body, '$.control_id'), 'NULL') <> 'NULL' AS has_c,
+             CASE WHEN json_type(body, '$.control_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  THEN CAST(json_extract(body, '$.control_id') AS DOUBLE)
+                  WHEN json_type(body, '$.control_id') = 'VARCHAR'
+                  THEN try_cast(trim(json_extract_string(body, '$.control_id')) AS DOUBLE)
+             END AS c,
+             CASE WHEN json_type(body, '$.action_type') = 'VARCHAR'
+                  THEN json_extract_string(body, '$.action_type') END AS action_type
+      FROM r),
+q AS (SELECT p.request_id, p.ts, p.target_id AS batch_id,
+             CASE WHEN p.c = floor(p.c) THEN CAST(p.c AS BIGINT) END AS control_id,
+             p.action_type, p.has_c, b.batch_id AS run_known, b.dry_id AS run_dry,
+             b.operation_mode, b.start_time, b.end_time, d.control_id AS ctrl_known,
+             d.dry_id AS ctrl_dry, a.app_user_id AS ok
+      FROM p LEFT JOIN batch_run b ON b.batch_id = p.target_id
+      LEFT JOIN control_device d
+        ON d.control_id = CASE WHEN p.c = floor(p.c) THEN CAST(p.c AS BIGINT) END
+      LEFT JOIN acc a ON a.app_user_id = p.app_user_id AND a.dry_id = b.dry_id),
+o AS (SELECT *, CASE WHEN NOT has_c OR action_type IS NULL
+                          OR action_type NOT IN ('activate', 'deactivate') THEN 'VALIDATION_ERROR'
+                     WHEN run_known IS NULL OR ctrl_known IS NULL THEN 'NOT_FOUND'
+                     WHEN ok IS NULL THEN 'FORBIDDEN'
+                     WHEN operation_mode <> 'manual'
+                          OR NOT coalesce(start_time <= ts AND (end_time IS NULL OR end_time > ts),
+                                          false)
+                          OR ctrl_dry <> run_dry THEN 'BUSINESS_RULE_VIOLATION' END AS reason
+      FROM q)
+SELECT request_id, ts, batch_id, control_id, action_type, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN
+         CASE WHEN action_type = 'activate' THEN 'active' ELSE 'inactive' END END AS status
+FROM o
+"""
+
+
 def control_state_history(spark: SparkSession, location: str) -> DataFrame:
     return controls.control_state_history(load_tables(spark, location))
 
