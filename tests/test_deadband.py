@@ -13,7 +13,7 @@ BASE = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def model(readings, widths, initial=None):
-    """Sequential reference: readings as (seq, sensor, ts, value)."""
+    """Sequential model: readings as (seq, sensor, ts, value)."""
     last = dict(initial or {})
     out = {}
     for seq, sid, ts, value in sorted(readings, key=lambda r: (r[1], r[2], r[0])):
