@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from unicodedata import is_normalized, normalize
@@ -19,10 +20,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dryline.llm.text import text_function
+from dryline.llm.text import Remembering, text_function
 
-#: Encoded strings a worker remembers before it starts anew.
-CACHE_STRINGS = 200_000
+#: Encoded strings, and words in them, that a worker remembers before it forgets older ones.
+CACHE_STRINGS = 100_000
 PLACE = (1 << 32) - 1
 NO_SPACE = regex.compile(r"\S+")
 CONTROLS = regex.compile("[\x1c-\x1f]")
@@ -35,10 +36,10 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Encoder of a lower-casing BPE vocabulary with word ends, read from its JSON file.
 
-    As a dictionary it maps a string without white space to the bytes of its ids (32 bits each).
+    Encoded strings are bytes that hold 32 bits for each id.
     """
 
     def __init__(self, path: str):
@@ -54,7 +55,8 @@ class WordEncoder(dict):
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.strings = {i: s for s, i in (self.ids | self.added).items()}
         self.symbols = byte_symbols()
-        self.known: dict[str, bytes] = {}
+        self.encoded = Remembering(self._chunk, CACHE_STRINGS)
+        self.encoded_words = Remembering(self._word, CACHE_STRINGS)
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Merge neighbouring symbols, lowest rank first, until no merge is left."""
@@ -87,26 +89,18 @@ class WordEncoder(dict):
         return [s for s in symbols if s]
 
     def _word(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            if word.isascii() and word.isprintable():
-                symbols = list(word)  # visible ASCII characters stand for themselves
-            else:
-                symbols = [self.symbols[b] for b in word.encode("utf-8", "surrogatepass")]
-            symbols[-1] += self.end
-            found = np.array([self.ids[s] for s in self.merge(symbols)], np.int32).tobytes()
-            if len(self.known) >= CACHE_STRINGS:
-                self.known.clear()
-            self.known[word] = found
-        return found
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self._word(chunk) if chunk.isascii() and chunk.isalpha() and "'" not in chunk else (
-            b"".join(map(self._word, self.words.findall(chunk))))
-        if len(self) >= CACHE_STRINGS:
-            self.clear()
-        self[chunk] = ids
-        return ids
+        if word.isascii() and word.isprintable():
+            symbols = list(word)  # visible ASCII characters stand for themselves
+        else:
+            symbols = [self.symbols[b] for b in word.encode("utf-8", "surrogatepass")]
+        symbols[-1] += self.end
+        return array("i", map(self.ids.__getitem__, self.merge(symbols))).tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        """Encode a string without white space."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.encoded_words[chunk]
+        return b"".join(map(self.encoded_words.__getitem__, self.words.findall(chunk)))
 
     def _plain(self, text: str) -> bytes:
         if not text.isascii():
@@ -117,7 +111,7 @@ class WordEncoder(dict):
         text = text.lower()
         # str.split also cuts at these four control characters, which are no white space here.
         chunks = NO_SPACE.findall(text) if CONTROLS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, chunks))
+        return b"".join(map(self.encoded.__getitem__, chunks))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text; the strings of added tokens in it become those tokens."""

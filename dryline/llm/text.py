@@ -79,6 +79,27 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+class Remembering(dict):
+    """A dictionary that works out missing values with ``make`` and forgets those not used lately.
+
+    Full, it becomes the older half and starts anew; values found in the older half come back.
+    So frequent keys stay, and at most twice ``size`` values are held.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], size: int):
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 def text_function(fn: Callable[[list[str | None]], object], returns: str) -> Callable[..., Column]:
     """A column function that gives ``fn`` the texts of one batch as a list.
 

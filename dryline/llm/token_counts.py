@@ -17,20 +17,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dryline.llm.text import text_function
+from dryline.llm.text import Remembering, text_function
 
-#: Encoded units a worker remembers before it starts anew.
-CACHE_UNITS = 200_000
+#: Counted units, and parts of them, that a worker remembers before it forgets older ones.
+CACHE_UNITS = 100_000
+#: Pairs of pieces of which a worker remembers whether they stay apart.
+CACHE_PAIRS = 1_000_000
 SPACE = "▁"
 #: A run of spaces with the word after it. No piece has a space inside or at its end.
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
-class PrefixCounter(dict):
+class PrefixCounter:
     """Token counts of a SentencePiece BPE model, as steps from each prefix to the next.
 
-    As a dictionary it maps a unit (spaces and the word after them) to one signed
-    byte per character: by how much the token count changes with it.
+    A step is one signed byte per character: by how much the token count changes with it.
     """
 
     def __init__(self, model: bytes):
@@ -45,6 +46,8 @@ class PrefixCounter(dict):
         self.rank = {p.piece: -p.score for p in normal}
         self.prefix = SPACE if spec.add_dummy_prefix else ""
         self.apart: dict[tuple[str, str], bool] = {}
+        self.units = Remembering(self._unit, CACHE_UNITS)
+        self.parts = Remembering(self._part, CACHE_UNITS)
         #: The two parts whose merge completes a piece.
         self.halves: dict[str, tuple[str, str]] = {}
         whole = {}
@@ -95,7 +98,7 @@ class PrefixCounter(dict):
         key = (left, right)
         known = self.apart.get(key)
         if known is None:
-            if len(self.apart) > 5 * CACHE_UNITS:
+            if len(self.apart) > CACHE_PAIRS:
                 self.apart.clear()
             if right[0] == SPACE:  # pieces of several spaces share one rank
                 known = self.merged(left + right) == [left, right]
@@ -120,20 +123,16 @@ class PrefixCounter(dict):
             else:  # of two equal merges the left one comes first
                 limit, right = b + 0.5, halves[right][0]
 
-    def __missing__(self, unit: str) -> bytes:
+    def _unit(self, unit: str) -> bytes:
+        """Steps of some spaces and the word after them, cut where no merge can cross."""
         inner = self.inner
         cuts = [i for i in range(1, len(unit)) if unit[i - 1:i + 1] not in inner]
-        if cuts:
-            steps = b"".join([self[unit[i:j]]
-                              for i, j in zip([0, *cuts], [*cuts, len(unit)], strict=True)])
-        else:
-            steps = self._count(unit)
-        if len(self) >= CACHE_UNITS:
-            self.clear()
-        self[unit] = steps
-        return steps
-
-    def _count(self, unit: str) -> bytes:
+        if not cuts:
+            return self.parts[unit]
+        return b"".join([self.parts[unit[i:j]]
+                         for i, j in zip([0, *cuts], [*cuts, len(unit)], strict=True)])
+
+    def _part(self, unit: str) -> bytes:
         size, apart, joins = len(unit), self.apart, self._apart
         last, count = [""] * (size + 1), [0] * (size + 1)
         for start in range(size):
@@ -158,7 +157,7 @@ class PrefixCounter(dict):
         if not text:
             return b""
         marked = self.prefix + text.replace(" ", SPACE)
-        out = b"".join(map(self.__getitem__, UNIT.findall(marked)))
+        out = b"".join(map(self.units.__getitem__, UNIT.findall(marked)))
         if not self.prefix:
             return out
         # The space that the model puts before a text belongs to its first character.
