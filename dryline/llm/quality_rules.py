@@ -18,6 +18,7 @@ from dryline.llm.storage import written
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Learned features, each a share or mean so that it does not grow with the text.
 FEATURES = {
     "chars_per_word": "word_chars / greatest(n_words, 1)",
@@ -43,7 +44,7 @@ class Condition:
     threshold: float
 
     def column(self) -> Column:
-        value = F.col(self.feature)
+        value = F.expr(FEATURES[self.feature])
         return value > self.threshold if self.above else value <= self.threshold
 
     def __str__(self) -> str:
@@ -129,7 +130,7 @@ def base_failed() -> Column:
 def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition | None, float]:
     """The threshold that best separates bad from good rows, by weighted relative accuracy."""
     def interval(name: str) -> Column:
-        return F.size(F.filter(F.lit(cuts[name]), lambda edge: edge < F.col(name)))
+        return F.size(F.filter(F.lit(cuts[name]), lambda edge: edge < F.expr(FEATURES[name])))
 
     values = F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"), interval(name).alias("interval")) for name in cuts]
@@ -156,10 +157,9 @@ def learn_rules(labelled: DataFrame, id_col: str = "doc_id") -> DecisionList:
 
     Two thirds of the rows, chosen by id, grow the rules and the rest prune them.
     """
-    rows = written(labelled.where("bad is not null").selectExpr(
-        id_col, "bad", *[f"{e} as {name}" for name, e in FEATURES.items()]), "quality-rules")
-    quantiles = rows.agg(*[F.percentile_approx(name, [k / INTERVALS for k in range(1, INTERVALS)], 1000)
-                           for name in FEATURES]).first()
+    rows = written(labelled.where("bad is not null").select(id_col, "bad", *STATISTICS), "quality-rules")
+    quantiles = rows.agg(*[F.percentile_approx(F.expr(e), [k / INTERVALS for k in range(1, INTERVALS)], 1000)
+                           for e in FEATURES.values()]).first()
     cuts = {name: sorted(set(q)) for name, q in zip(FEATURES, quantiles, strict=True) if q}
     grows = F.pmod(F.xxhash64(F.col(id_col), F.lit("grow")), F.lit(3)) > 0
     total = rows.where("bad").count()
@@ -191,8 +191,4 @@ def learn_rules(labelled: DataFrame, id_col: str = "doc_id") -> DecisionList:
 
 def apply_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with text statistics."""
-    featured = statistics.withColumns({
-        name: F.expr(e) for name, e in FEATURES.items() if name not in statistics.columns})
-    return (featured.withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & rules.keeps())
-            .select(*statistics.columns, "base_failed", "kept"))
+    return statistics.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & rules.keeps()})
