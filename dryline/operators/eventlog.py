@@ -27,13 +27,25 @@ READINGS, CONTROLS, LIFECYCLE, AUDIT = 0, 1, 2, 3
 
 
 def js_number_text(c: Column) -> Column:
-    """A double as a JavaScript template prints it in the plant's value range:
-    ``120`` not ``120.0``, plain digits instead of exponent forms."""
-    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"),
-                                              "0+$", ""), r"\.$", "")
-    return (F.when((c == F.floor(c)) & (F.abs(c) < F.lit(1e15)), c.cast("bigint").cast("string"))
-            .when(c.cast("string").contains("E"), plain)
-            .otherwise(c.cast("string")))
+    """A double as a JavaScript template prints it, at any size: ``120`` not ``120.0``,
+    plain digits from 0.000001 up to 21 digits, else a form such as ``1e+25`` or ``1.5e-7``."""
+    size = F.abs(c).cast("string")
+    parts = F.split(size, "E")
+    power = F.coalesce(F.try_element_at(parts, F.lit(2)).cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.regexp_replace(parts[0], r"\.", ""), "0+$", "")
+    count = F.length(digits)
+    rest = F.substring(digits, 2, 1 << 10)
+    scientific = F.concat(
+        F.left(digits, F.lit(1)), F.when(count > 1, F.concat(F.lit("."), rest)).otherwise(F.lit("")),
+        F.when(power > 0, F.lit("e+")).otherwise(F.lit("e-")), F.abs(power).cast("string"))
+    text = (F.when(c == 0, F.lit("0"))
+            .when(F.size(parts) < 2, F.regexp_replace(size, r"\.0$", ""))
+            .when((power >= 21) | (power < -6), scientific)
+            .when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+            .when(count <= power + 1, F.rpad(digits, power + 1, F.lit("0")))
+            .otherwise(F.concat(F.left(digits, power + 1), F.lit("."),
+                                digits.substr(power + 2, count))))
+    return F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), text)
 
 
 def _rows(df: DataFrame, style, message, created="created_at", batch=None, sensor=None,

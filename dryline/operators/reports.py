@@ -7,7 +7,7 @@ tables joined after the fact table is reduced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryline.functions.time import (MICROS_PER_DAY, floor_to, seconds_between, utc_date,
@@ -281,3 +281,42 @@ def batch_run_summary(t: Tables) -> DataFrame:
             .select("batch_id", "dry_id", "recipe_id", "status", _zero("starts"), _zero("pauses"),
                     _zero("resumes"), _zero("phase_entries"), _zero("triggers"),
                     _zero("device_actions"), "first_event_at", "last_event_at"))
+
+
+def operator_daily_report(t: Tables) -> DataFrame:
+    """Daily run and incident counts for every active user, limited to what each may see.
+
+    Runs and log rows are counted per dryer and day first, so users meet those
+    sums and never the log itself.
+    """
+    def count(condition: Column) -> Column:
+        return F.count_if(condition).cast("bigint")
+
+    zero = F.lit(0).cast("bigint")
+    names = ("total_batches", "completed_batches", "failed_batches", "aborted_batches",
+             "threshold_triggers", "device_actions")
+    status, style = F.col("status"), F.col("log_style")
+    runs = (t.batch_run.groupBy("dry_id", utc_date("created_at").alias("report_date"))
+            .agg(F.count(F.lit(1)).alias(names[0]), count(status == "completed").alias(names[1]),
+                 count(status == "failed").alias(names[2]), count(status == "aborted").alias(names[3]))
+            .select("dry_id", "report_date", F.lit("run").alias("kind"), *names[:4],
+                    zero.alias(names[4]), zero.alias(names[5])))
+    per_run = (t.plant_log.groupBy("batch_id", utc_date("created_at").alias("report_date"))
+               .agg(count(style == "sensor_trigger").alias(names[4]),
+                    count(style == "device_action").alias(names[5])))
+    logs = (per_run.join(t.batch_run.select("batch_id", "dry_id", F.lit(True).alias("_known")),
+                         "batch_id", "left")
+            .select("dry_id", "report_date",
+                    F.when(F.col("batch_id").isNull(), F.lit("common"))
+                    .when(F.col("_known"), F.lit("run")).otherwise(F.lit("unknown")).alias("kind"),
+                    *[zero.alias(n) for n in names[:4]], names[4], names[5]))
+    sums = [F.sum(n).alias(n) for n in names]
+    days = runs.unionByName(logs).groupBy("dry_id", "report_date", "kind").agg(*sums)
+    own = scope.operator_dryers(t).select("app_user_id", "dry_id").distinct()
+    everything = scope.active_admins(t).select("app_user_id").crossJoin(
+        days.groupBy("report_date").agg(*sums))
+    common = own.select("app_user_id").distinct().crossJoin(
+        days.where(F.col("kind") == "common").groupBy("report_date").agg(*sums))
+    scoped = own.join(days.where(F.col("kind") == "run"), "dry_id").drop("dry_id", "kind")
+    return (everything.unionByName(common).unionByName(scoped)
+            .groupBy("app_user_id", "report_date").agg(*sums))

@@ -3,14 +3,15 @@ values, run attribution of readings and the climate series built from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dryline.functions import json as J
 from dryline.functions.numeric import decimal_text_to_double
-from dryline.functions.time import floor_to, micros
+from dryline.functions.time import MICROS_PER_DAY, floor_seconds_between, floor_to, micros
 from dryline.operators import deadband as db
 from dryline.operators.ordered import DEFAULT_BLOCK_ROWS, global_position, prior_max
+from dryline.operators.phases import current_phase, recipe_timelines
 from dryline.sources.tables import Tables
 
 # Readings are attributed to runs through hourly buckets of run time, so the
@@ -304,3 +305,57 @@ def sensor_history(t: Tables, newest: int = 100) -> DataFrame:
             .select("sensor_id", "log_id", "created_at", "value")
             .withColumn("recency_rank", F.row_number().over(order))
             .where(F.col("recency_rank") <= newest))
+
+
+def sensor_silence_report(t: Tables, start: Column, end: Column) -> DataFrame:
+    """Readings, last reading and longest silence of every sensor between ``start`` and ``end``.
+
+    Silences are measured within each sensor's days, then between its days, so a busy
+    sensor is spread over as many tasks as it has days.
+    """
+    ts, begin, stop = F.col("_ts"), micros(start), micros(end)
+    day = F.floor(ts / F.lit(MICROS_PER_DAY)).alias("_day")
+    readings = (decode_mqtt_feed(t).select("sensor_id", micros("ts").alias("_ts"))
+                .where((ts >= begin) & (ts < stop)).select("sensor_id", "_ts", day))
+
+    def silence(since: Column, until: Column) -> Column:
+        # The largest struct is the longest silence, the earliest of equals.
+        return F.struct((until - since).alias("length"), (-since).alias("start"))
+
+    within = Window.partitionBy("sensor_id", "_day").orderBy("_ts")
+    before = F.lag("_ts").over(within)
+    days = (readings.withColumn("_gap", F.when(before.isNotNull(), silence(before, ts)))
+            .groupBy("sensor_id", "_day")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_ts").alias("_first"), F.max("_ts").alias("_last"),
+                 F.max("_gap").alias("_gap")))
+    earlier = F.lag("_last").over(Window.partitionBy("sensor_id").orderBy("_day"))
+    sensors = (days.withColumn("_night", silence(F.coalesce(earlier, begin), F.col("_first")))
+               .groupBy("sensor_id")
+               .agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last"),
+                    F.max(F.greatest("_gap", "_night")).alias("_gap")))
+    longest = F.greatest(F.col("_gap"), silence(F.coalesce("_last", begin), stop))
+    return (t.sensor_device.select("sensor_id", "dry_id", "sensor_type").join(sensors, "sensor_id", "left")
+            .withColumn("_longest", longest)
+            .select("sensor_id", "dry_id", "sensor_type",
+                    F.coalesce("_n", F.lit(0)).cast("bigint").alias("readings"),
+                    F.timestamp_micros("_last").alias("last_reading_at"),
+                    (F.col("_longest.length") / 1e6).alias("longest_silence_seconds"),
+                    F.timestamp_micros(-F.col("_longest.start")).alias("silence_start")))
+
+
+def phase_climate_deviation(t: Tables) -> DataFrame:
+    """How far each run's readings strayed from the set-points of the phase it was in."""
+    readings = (attributed_climate_series(t).where(F.col("run_id").isNotNull() & F.col("value").isNotNull())
+                .select("run_id", "created_at", "sensor_type", "value"))
+    runs = t.batch_run.select(F.col("batch_id").alias("run_id"), "recipe_id", "start_time", "elapsed_seconds")
+    elapsed = F.col("elapsed_seconds").cast("bigint") + floor_seconds_between("start_time", "created_at")
+    phase = F.col("_phase")
+    wanted = F.when(F.col("sensor_type") == "temperature", phase["temperature"]).otherwise(phase["humidity"])
+    off = F.col("value") - F.col("set_point")
+    return (readings.join(runs, "run_id").join(recipe_timelines(t), "recipe_id")
+            .withColumn("_phase", current_phase(F.col("timeline"), elapsed))
+            .withColumn("set_point", wanted).where(F.col("set_point").isNotNull())
+            .groupBy("run_id", phase["phase_id"].alias("phase_id"), "sensor_type")
+            .agg(F.max("set_point").alias("set_point"), F.count(F.lit(1)).alias("readings"),
+                 F.avg("value").alias("mean_value"), F.avg(off).alias("mean_deviation"),
+                 F.avg(F.abs(off)).alias("mean_abs_deviation"), F.max(F.abs(off)).alias("max_abs_deviation")))

@@ -428,3 +428,54 @@ SELECT b.batch_id, b.dry_id, b.recipe_id, b.status,
 FROM batch_run b LEFT JOIN plant_log l ON l.batch_id = b.batch_id
 GROUP BY b.batch_id, b.dry_id, b.recipe_id, b.status
 """
+
+
+def recipe_detail(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.recipe_detail(load_tables(spark, location))
+
+
+RECIPE_DETAIL_SQL = """
+WITH p AS (SELECT recipe_id, unnest(phases) AS p FROM recipe_doc),
+ph AS (SELECT recipe_id, list({'phase_id': p.phase_id, 'phase_order': p.phase_order,
+         'duration_seconds': p.duration_seconds, 'humidity': p.humidity, 'temperature': p.temperature,
+         'light': p.light} ORDER BY p.phase_order NULLS LAST, p.phase_id NULLS LAST) AS phases
+       FROM p GROUP BY 1),
+a AS (SELECT recipe_id, p.phase_id AS phase_id, p.phase_order AS phase_order, unnest(p.actions) AS a FROM p),
+ac AS (SELECT recipe_id, list({'phase_id': phase_id, 'action_id': a.action_id, 'control_id': a.control_id,
+         'action_type': a.action_type, 'start_offset_seconds': a.start_offset_seconds,
+         'duration_seconds': a.duration_seconds, 'control_name': control_name, 'control_type': control_type}
+         ORDER BY phase_order NULLS LAST, phase_id NULLS LAST, a.start_offset_seconds NULLS LAST,
+                  a.action_id NULLS LAST) AS actions
+       FROM a JOIN control_device c ON c.control_id = a.a.control_id GROUP BY 1)
+SELECT r.recipe_id, recipe_name, recipe_type, fruit_id, is_active, created_at,
+       coalesce(ph.phases, []) AS phases, coalesce(ac.actions, []) AS actions
+FROM recipe_doc r LEFT JOIN ph USING (recipe_id) LEFT JOIN ac USING (recipe_id)
+"""
+
+
+def operator_daily_report(spark: SparkSession, location: str) -> DataFrame:
+    return reports.operator_daily_report(load_tables(spark, location))
+
+
+OPERATOR_DAILY_REPORT_SQL = """
+WITH g AS (SELECT app_user_id, unnest(grants) AS g FROM app_user WHERE is_active AND NOT is_admin),
+own AS (SELECT DISTINCT app_user_id, d.dry_id FROM g
+        JOIN dryer d ON d.dry_id = g.g.dry_id OR d.area_id = g.g.area_id),
+ev AS (SELECT dry_id, 'run' AS kind, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS d, status AS what
+       FROM batch_run
+       UNION ALL
+       SELECT b.dry_id, CASE WHEN l.batch_id IS NULL THEN 'common' WHEN b.batch_id IS NULL THEN 'unknown'
+                             ELSE 'log' END, CAST(l.created_at AT TIME ZONE 'UTC' AS DATE), log_style
+       FROM plant_log l LEFT JOIN batch_run b ON b.batch_id = l.batch_id),
+seen AS (SELECT u.app_user_id, ev.* FROM app_user u, ev WHERE u.is_active AND u.is_admin
+         UNION ALL SELECT own.app_user_id, ev.* FROM own JOIN ev ON ev.dry_id = own.dry_id
+         UNION ALL SELECT u.app_user_id, ev.* FROM (SELECT DISTINCT app_user_id FROM own) u, ev
+                   WHERE kind = 'common')
+SELECT app_user_id, d AS report_date, count(*) FILTER (WHERE kind = 'run') AS total_batches,
+       count(*) FILTER (WHERE kind = 'run' AND what = 'completed') AS completed_batches,
+       count(*) FILTER (WHERE kind = 'run' AND what = 'failed') AS failed_batches,
+       count(*) FILTER (WHERE kind = 'run' AND what = 'aborted') AS aborted_batches,
+       count(*) FILTER (WHERE kind <> 'run' AND what = 'sensor_trigger') AS threshold_triggers,
+       count(*) FILTER (WHERE kind <> 'run' AND what = 'device_action') AS device_actions
+FROM seen GROUP BY 1, 2
+"""

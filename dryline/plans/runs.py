@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dryline.functions.time import ts_lit
+from dryline.functions.time import add_seconds, ts_lit
 from dryline.operators import phases, snapshots
 from dryline.sources import sinks
-from dryline.sources.tables import load_tables
+from dryline.sources.tables import Tables, load_tables
 
 # End of the reporting period: the clock at which progress and ticks are evaluated.
 PERIOD_END = "2026-03-30 00:00:00"
 # The scheduler tick at which due runs are started.
 START_TICK = "2026-03-30 12:00:00"
+# Seconds between two scheduler ticks when nothing says when the last one ran.
+POLL_SECONDS = 10
 
 
 def phase_timeline(spark: SparkSession, location: str) -> DataFrame:
@@ -74,17 +77,41 @@ LEFT JOIN tl ON tl.recipe_id = b.recipe_id AND tl.rn = cur.rn
 """
 
 
-def advance_scheduled_batches(spark: SparkSession, location: str,
-                              as_of: str = PERIOD_END) -> DataFrame:
-    """Scheduler tick at ``as_of``: decide every running scheduled run, write the
-    new run and dryer tables and append batch_end and phase-entry log rows."""
+def _tick_tables(spark: SparkSession, location: str, chain: str | None, version: str) -> Tables:
+    """The stored tables, or those that the tick before ``version`` left in ``chain``."""
     t = load_tables(spark, location)
-    decisions = phases.advance_scheduled_batches(t, ts_lit(as_of))
-    key = sinks.run_key(location, "advance_scheduled_batches", as_of)
-    effects = snapshots.advance_tick(t, decisions, ts_lit(as_of))
-    sinks.write_snapshot(effects["batch_run"], "batch_run", key)
-    sinks.write_snapshot(effects["dryer"], "dryer", key)
+    known = sinks.versions(spark, chain, version) if chain else []
+    return t.replaced(**{name: spark.read.parquet(path) for name, path in known[-1][1].items()}
+                      ) if known else t
+
+
+def _write_tick(spark: SparkSession, effects: dict[str, DataFrame], key: str, chain: str | None,
+                version: str) -> None:
+    paths = {name: sinks.write_snapshot(effects[name], name, key) for name in ("batch_run", "dryer")}
     sinks.append(effects["log"], "scheduler_log", key)
+    sinks.append(effects["phase_actions"], "phase_actions_issued", key)
+    if chain:
+        sinks.publish(spark, chain, version, paths)
+
+
+def advance_scheduled_batches(spark: SparkSession, location: str, as_of: str = PERIOD_END,
+                              chain: str | None = None) -> DataFrame:
+    """Scheduler tick at ``as_of``: decide every running scheduled run, write the new run and dryer
+    tables, and append batch_end and phase-entry log rows and the entered phases' device actions.
+
+    Ticks that name the same ``chain`` build on each other: each reads the tables that the one
+    before it wrote and covers the time since the last advance tick, or ``POLL_SECONDS`` for the
+    first. Repeating a tick replaces its own results.
+    """
+    version = f"{as_of} advance"
+    t = _tick_tables(spark, location, chain, version)
+    earlier = [v for v, _ in sinks.versions(spark, chain, version) if v.endswith(" advance")
+               ] if chain else []
+    since = ts_lit(earlier[-1].removesuffix(" advance")) if earlier else add_seconds(
+        ts_lit(as_of), F.lit(-POLL_SECONDS))
+    decisions = phases.advance_scheduled_batches(t, ts_lit(as_of))
+    key = sinks.run_key(location, "advance_scheduled_batches", as_of, *filter(None, [chain]))
+    _write_tick(spark, snapshots.advance_tick(t, decisions, ts_lit(as_of), since), key, chain, version)
     return decisions
 
 
@@ -114,18 +141,16 @@ FROM o LEFT JOIN ph USING (batch_id) LEFT JOIN tl ON tl.recipe_id = o.recipe_id
 """
 
 
-def start_due_batches(spark: SparkSession, location: str, as_of: str = START_TICK) -> DataFrame:
+def start_due_batches(spark: SparkSession, location: str, as_of: str = START_TICK,
+                      chain: str | None = None) -> DataFrame:
     """Scheduler tick at ``as_of``: start due runs on idle dryers, write the new
     run and dryer tables, append start and skip log rows and the first phase's
-    device actions."""
-    t = load_tables(spark, location)
+    device actions. Ticks of the same ``chain`` build on each other."""
+    version = f"{as_of} start"
+    t = _tick_tables(spark, location, chain, version)
     decisions = phases.start_due_batches(t, ts_lit(as_of))
-    key = sinks.run_key(location, "start_due_batches", as_of)
-    effects = snapshots.start_tick(t, decisions, ts_lit(as_of))
-    sinks.write_snapshot(effects["batch_run"], "batch_run", key)
-    sinks.write_snapshot(effects["dryer"], "dryer", key)
-    sinks.append(effects["log"], "scheduler_log", key)
-    sinks.append(effects["phase_actions"], "phase_actions_issued", key)
+    key = sinks.run_key(location, "start_due_batches", as_of, *filter(None, [chain]))
+    _write_tick(spark, snapshots.start_tick(t, decisions, ts_lit(as_of)), key, chain, version)
     return decisions
 
 

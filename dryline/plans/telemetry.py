@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pyspark.errors import AnalysisException
 
+from dryline.functions.time import ts_lit
 from dryline.operators import telemetry as tm
 from dryline.session import cut_lineage
 from dryline.sources import sinks
@@ -237,3 +238,12 @@ SELECT * FROM (
 WHERE recency_rank <= 100
 """
 
+
+
+def sensor_silence_report(spark: SparkSession, location: str, start: str = "2026-03-02 00:00:00",
+                          end: str = "2026-03-30 00:00:00") -> DataFrame:
+    return tm.sensor_silence_report(load_tables(spark, location), ts_lit(start), ts_lit(end))
+
+
+def phase_climate_deviation(spark: SparkSession, location: str) -> DataFrame:
+    return tm.phase_climate_deviation(load_tables(spark, location))

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dryline.session import checkpoint_root
 
@@ -36,6 +38,33 @@ def write_snapshot(df: DataFrame, table: str, key: str) -> str:
     return path
 
 
+VERSION_SCHEMA = "version string, table string, path string"
+
+
+def publish(spark: SparkSession, chain: str, version: str, paths: dict[str, str]) -> None:
+    """Make written snapshots the tables that later steps of ``chain`` start from.
+
+    Called last, so a job that fails half-way leaves the version before it in force.
+    """
+    rows = [(version, table, path) for table, path in paths.items()]
+    (spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("overwrite")
+     .parquet(f"{output_root(spark)}/versions/{run_key(chain)}/{run_key(version)}"))
+
+
+def versions(spark: SparkSession, chain: str, before: str) -> list[tuple[str, dict[str, str]]]:
+    """Published versions of ``chain`` older than ``before``, oldest first, as (version, paths)."""
+    try:
+        rows = (spark.read.schema(VERSION_SCHEMA).option("recursiveFileLookup", "true")
+                .parquet(f"{output_root(spark)}/versions/{run_key(chain)}")
+                .where(F.col("version") < before).collect())
+    except AnalysisException:  # nothing published yet
+        return []
+    found: dict[str, dict[str, str]] = {}
+    for row in rows:
+        found.setdefault(row["version"], {})[row["table"]] = row["path"]
+    return sorted(found.items())
+
+
 def append(df: DataFrame, table: str, key: str) -> str:
     """Append ``df`` to ``table`` as the rows of run ``key`` (replacing an earlier
     write of the same run)."""

@@ -27,6 +27,12 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.location}/{name}.parquet")
 
+    def replaced(self, **tables: DataFrame) -> Tables:
+        """The same bundle with newer versions of some stored tables."""
+        out = Tables(self.spark, self.location)
+        vars(out).update(tables)
+        return out
+
     # stored tables
     @cached_property
     def area(self) -> DataFrame:

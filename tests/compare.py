@@ -38,7 +38,7 @@ def _norm(v):
         return ts.tz_convert("UTC").isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) and not hasattr(v, "asDict"):
         return json.dumps([_norm(x) for x in v], default=str)
     if isinstance(v, dict):
         return json.dumps({k: _norm(x) for k, x in v.items()}, default=str)

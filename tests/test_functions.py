@@ -43,9 +43,13 @@ def test_json_kinds_and_truthiness(spark):
 
 
 def test_js_number_text(spark):
-    df = spark.createDataFrame([(120.0,), (58.3,), (1e7,), (0.0001,), (-2.5,)], "v double")
+    df = spark.createDataFrame([(120.0,), (58.3,), (1e7,), (0.0001,), (-2.5,), (1e25,), (1e300,), (1e-7,),
+                                (-0.5,), (-0.0,), (1.5e-7,), (123456789012.5,), (1e20,), (-1.25e-5,),
+                                (1.2345e22,)], "v double")
     got = [r.t for r in df.select(js_number_text(F.col("v")).alias("t")).collect()]
-    assert got == ["120", "58.3", "10000000", "0.0001", "-2.5"]
+    assert got == ["120", "58.3", "10000000", "0.0001", "-2.5", "1e+25", "1e+300", "1e-7",
+                   "-0.5", "0", "1.5e-7", "123456789012.5", "100000000000000000000", "-0.0000125",
+                   "1.2345e+22"]
 
 
 def test_time_buckets_are_utc(spark):
