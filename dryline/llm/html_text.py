@@ -227,7 +227,7 @@ def main_text(html: str | None) -> str:
     if article is not None:
         chosen, beside, threshold = {article}, set(), 0.0
     else:
-        chosen, beside = {best}, set(path)
+        chosen, beside = {best}, set(path[1:])
         threshold = min(density[n] for n in path)
 
     def belongs(node: Node) -> bool:

@@ -43,7 +43,7 @@ def document_sample(spark: SparkSession, location: str) -> DataFrame:
     docs = read_table(spark, location, "documents").select("doc_id", "text")
     labels = read_table(spark, location, "labels").where("quality is not null")
     share = labels.agg(F.avg("quality")).first()[0]
-    weighted = written(resampling.importance_weights(docs, labels.where("quality = 1")).drop("text"), "weights")
+    weighted = resampling.importance_weights(docs, labels.where("quality = 1")).drop("text")
     return resampling.resample(weighted, 1.0 if share is None else float(share))
 
 

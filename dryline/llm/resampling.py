@@ -16,13 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dryline.llm.storage import written
 from dryline.llm.text import shingle_hashes, text_function, word_hashes
 
 BUCKETS = 10_000
 #: Expected number of target texts that the target model is fitted on.
 TARGET_SAMPLE = 20_000
-#: Added to each bucket's count, so that a bucket unseen in the target stays possible.
-SMOOTHING = 1.0
+#: The target model starts as this many n-grams drawn from all texts, so that buckets without
+#: target texts stay possible and a small target changes the weights only a little.
+PRIOR_NGRAMS = 1000.0
 #: Rows among which the last step of the top-k search looks on the driver.
 FINAL_ROWS = 10_000
 
@@ -73,11 +75,12 @@ def importance_weights(docs: DataFrame, target_ids: DataFrame, id_col: str = "do
     sample = known.where(draw < TARGET_SAMPLE / max(known.count(), 1)).withColumn("_target", F.lit(True))
     marked = docs.select(id_col, text_col).join(F.broadcast(sample), id_col, "left")
     counts = bucket_counts(marked, text_col, "_target")
+    ratio = np.zeros(BUCKETS)
     if counts[1].sum():
-        shares = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=1, keepdims=True)
-        ratio = np.log(shares[1]) - np.log(shares[0])
-    else:
-        ratio = np.zeros(BUCKETS)
+        seen = counts[0] > 0
+        shares = counts[0][seen] / counts[0].sum()
+        target = (counts[1][seen] + PRIOR_NGRAMS * shares) / (counts[1].sum() + PRIOR_NGRAMS)
+        ratio[seen] = np.log(target / shares)
     weigh = text_function(lambda texts: [float(ratio[ngram_buckets(t)].sum()) for t in texts], "double")
     return docs.withColumn("log_weight", weigh(F.col(text_col)))
 
@@ -124,8 +127,9 @@ def kth_largest(rows: DataFrame, col: str, k: int) -> float:
 def resample(weighted: DataFrame, share: float, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``sample_key`` and ``selected``: true for the ``share`` of rows with the largest keys.
 
-    Repeated rows have equal keys and are chosen or left together.
+    Repeated rows have equal keys and are chosen or left together. The keyed rows are written
+    first, so that the threshold is compared with the very values it was taken from.
     """
-    keyed = with_gumbel_key(weighted, id_col=id_col, seed=seed)
+    keyed = written(with_gumbel_key(weighted, id_col=id_col, seed=seed), "sample-keys")
     threshold = kth_largest(keyed, "sample_key", round(share * keyed.count()))
     return keyed.withColumn("selected", F.coalesce(F.col("sample_key") >= threshold, F.lit(False)))
