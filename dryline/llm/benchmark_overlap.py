@@ -108,7 +108,8 @@ class PassageFinder:
         shingles = shingle_hashes(word_hashes(text, True), SHINGLE_WORDS)
         at = np.flatnonzero(self.maybe[(shingles >> np.uint64(44)).astype(np.int64)])
         if len(at):
-            at = at[np.isin(shingles[at], self.known)]
+            place = np.minimum(np.searchsorted(self.known, shingles[at]), len(self.known) - 1)
+            at = at[self.known[place] == shingles[at]]
         if not len(at):
             return []  # without one common shingle no window can be similar
         if not self.by_size:
