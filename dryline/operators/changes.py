@@ -65,58 +65,47 @@ def schedule_choice(v: str, ts: Column) -> tuple[Column, Column, Column]:
     return has_delay, has_time, valid_one
 
 
-def admit_batch_requests(t: Tables) -> DataFrame:
-    """Validate run creation requests; admitted ones become pending runs."""
-    req = _with_caller(t.requests("batch_create").withColumn("_v", J.parse_body()), t)
+def requested_start(v: str, has_delay: Column) -> Column:
+    """The start that a request asks for: after a delay from ``ts``, or at a given time."""
+    return F.when(has_delay, add_seconds("ts", J.json_number(v, "scheduled_delay_seconds"))).otherwise(
+        J.json_string(v, "scheduled_start_time").try_cast("timestamp"))
+
+
+def create_requests(t: Tables) -> DataFrame:
+    """Run creation requests with the outcome of every check that needs no replayed state.
+
+    ``before_state`` and ``after_state`` are the first failures among the checks that come before
+    and after those of the dryer's state at request time; ``start`` is the requested start.
+    """
     v = "_v"
-    mode = J.json_string(v, "operation_mode")
+    mode = F.col("operation_mode")
     has_delay, has_time, valid_one = schedule_choice(v, F.col("ts"))
-    delay = J.json_number(v, "scheduled_delay_seconds")
-    when = J.json_string(v, "scheduled_start_time").try_cast("timestamp")
-    req = req.select("request_id", "ts", "caller", "_caller_admin", "_caller_active", "_v",
-                     json_id(v, "dry_id").alias("dry_id"), json_id(v, "fruit_id").alias("fruit_id"),
-                     json_id(v, "recipe_id").alias("recipe_id"), mode.alias("operation_mode"),
-                     *[F.coalesce(J.json_truthy(v, f), F.lit(False)).alias("_t_" + f)
-                       for f in ("dry_id", "fruit_id", "recipe_id", "operation_mode")],
-                     has_delay.alias("_has_delay"), has_time.alias("_has_time"),
-                     valid_one.alias("_valid_one"),
-                     F.when(has_delay, add_seconds("ts", delay)).otherwise(when).alias("_start"))
-    dryers = t.dryer.select("dry_id", F.col("status").alias("_dryer_status"),
-                            F.lit(True).alias("_dryer_known"))
-    running = (t.batch_run.where(F.col("status") == "running").select("dry_id").distinct()
-               .withColumn("_busy", F.lit(True)))
-    recipes = t.recipe_doc.select("recipe_id", F.lit(True).alias("_recipe_known"))
-    fruits = t.recipe_doc.select("fruit_id").distinct().withColumn("_fruit_known", F.lit(True))
-    j = (req.join(dryers, "dry_id", "left").join(running, "dry_id", "left")
-         .join(recipes, "recipe_id", "left").join(fruits, "fruit_id", "left"))
-    j = scope.with_access(j, t, "caller", "dry_id")
-    mode_c = F.col("operation_mode")
-    schedule_bad = (F.when(mode_c == "scheduled", ~F.col("_valid_one"))
-                    .otherwise(F.col("_has_delay") | F.col("_has_time")))
-    before_state = [
-        (~(F.col("_t_dry_id") & F.col("_t_fruit_id") & F.col("_t_recipe_id")
-           & F.col("_t_operation_mode")), "VALIDATION_ERROR"),
-        (~mode_c.isin("manual", "scheduled"), "VALIDATION_ERROR"),
-        (schedule_bad, "VALIDATION_ERROR"),
+    required = ["dry_id", "fruit_id", "recipe_id", "operation_mode"]
+    req = t.parsed_requests(
+        ["batch_create"], **{f: json_id(v, f) for f in required[:3]},
+        operation_mode=J.json_string(v, "operation_mode"),
+        _complete=F.forall(F.array(*[F.coalesce(J.json_truthy(v, f), F.lit(False)) for f in required]),
+                           lambda given: given),
+        _has_delay=has_delay, _has_time=has_time, _valid_one=valid_one, start=requested_start(v, has_delay),
+        delay_seconds=J.json_number(v, "scheduled_delay_seconds"),
+        threshold_enabled=F.coalesce(J.json_truthy(v, "threshold_enabled"), F.lit(False)),
+        is_customize=F.coalesce(J.json_truthy(v, "is_customize"), F.lit(False)))
+    known = (req.join(t.dryer.select("dry_id", F.lit(True).alias("_dryer")), "dry_id", "left")
+             .join(t.recipe_doc.select("recipe_id", F.lit(True).alias("_recipe")), "recipe_id", "left")
+             .join(t.fruit.select("fruit_id", F.lit(True).alias("_fruit")), "fruit_id", "left"))
+    before = _first_failure(
+        (~F.col("_complete"), "VALIDATION_ERROR"),
+        (~mode.isin("manual", "scheduled"), "VALIDATION_ERROR"),
+        (F.when(mode == "scheduled", ~F.col("_valid_one"))
+         .otherwise(F.col("_has_delay") | F.col("_has_time")), "VALIDATION_ERROR"),
         (~F.col("has_access"), "FORBIDDEN"),
-        (F.col("_dryer_known").isNull(), "NOT_FOUND")]
-    state = [(F.col("_dryer_status") != "Idle", "CONFLICT"),
-             (F.col("_busy").isNotNull(), "CONFLICT")]
-    after_state = [(F.col("_recipe_known").isNull(), "NOT_FOUND"),
-                   (F.col("_fruit_known").isNull(), "NOT_FOUND")]
-    reason = _first_failure(*before_state, *state, *after_state)
-    admitted = reason.isNull()
-    # The checks before and after the dryer-state checks, for a replay that
-    # evaluates dryer state itself.
-    return j.select("request_id", "ts", "dry_id", "recipe_id", "operation_mode",
-                    admitted.alias("admitted"), reason.alias("reason"),
-                    F.when(admitted & (mode_c == "scheduled"), F.col("_start"))
-                    .alias("scheduled_start_time"),
-                    "fruit_id", F.col("caller").alias("app_user_id"),
-                    F.col("_v").alias("_body"),
-                    _first_failure(*before_state).alias("_before_state"),
-                    _first_failure(*after_state).alias("_after_state"),
-                    F.col("_start").alias("_requested_start"))
+        (F.col("_dryer").isNull(), "NOT_FOUND"))
+    after = _first_failure((F.col("_recipe").isNull(), "NOT_FOUND"), (F.col("_fruit").isNull(), "NOT_FOUND"))
+    return scope.with_access_at(known, t, "caller", "dry_id", "ts").select(
+        "request_id", "ts", "dry_id", "recipe_id", "fruit_id", F.col("caller").alias("app_user_id"),
+        "operation_mode", F.when(mode == "scheduled", F.col("start")).alias("start"),
+        F.when(mode == "scheduled", F.col("delay_seconds")).alias("delay_seconds"), "threshold_enabled",
+        "is_customize", before.alias("before_state"), after.alias("after_state"))
 
 
 def reschedule_batches(t: Tables) -> DataFrame:
@@ -302,10 +291,10 @@ def apply_sensor_patches(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 def apply_dryer_patches(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(new dryer table, request results): partial status and name updates."""
-    req = _with_caller(t.requests("dryer_patch").withColumn("_v", J.parse_body()), t)
-    status_kind = J.json_kind("_v", "status")
-    status = J.json_string("_v", "status")
-    name = J.json_string("_v", "dry_name")
+    kind = J.json_kind("_v", "status")
+    req = t.parsed_requests(["dryer_patch"], _kind=kind, _status=J.json_string("_v", "status"),
+                            _name=J.json_string("_v", "dry_name")).join(_callers(t), "caller", "left")
+    status_kind, status, name = F.col("_kind"), F.col("_status"), F.col("_name")
     known = t.dryer.select(F.col("dry_id").alias("target_id"), F.lit(True).alias("_k"))
     j = req.join(known, "target_id", "left")
     status_given = ~status_kind.isin("missing", "null") & ~(F.coalesce(status, F.lit("x")) == "")

@@ -140,7 +140,7 @@ def lifecycle_events(t: Tables, events: DataFrame) -> DataFrame:
     ev = (lifecycle.with_times(events.where(F.col("accepted")
                                             & ~F.col("kind").isin("segment", "final",
                                                                   "threshold", "dryer_patch")))
-          .join(t.requests().select("request_id", "app_user_id"), "request_id", "left"))
+          .join(t.with_floor_requests().requests().select("request_id", "app_user_id"), "request_id", "left"))
     b = F.col("batch_id").cast("string")
     kind = F.col("kind")
     style = (F.when(kind.isin("start", "auto_start"), F.lit("batch_start"))
@@ -149,10 +149,7 @@ def lifecycle_events(t: Tables, events: DataFrame) -> DataFrame:
              .when(kind == "abort", F.lit("batch_abort"))
              .when(kind.isin("stop", "auto_complete", "auto_fail"), F.lit("batch_end"))
              .when(kind.isin("auto_skip", "phase_entry"), F.lit("batch_running")))
-    runs = t.batch_run.select("batch_id", "recipe_id")
-    phase = t.phase.select("recipe_id", "phase_id", "phase_order", "duration_seconds")
-    ev = (ev.join(runs, "batch_id", "left")
-          .join(phase, ["recipe_id", "phase_order"], "left"))
+    ev = ev.join(t.phase.select("phase_id", "duration_seconds"), "phase_id", "left")
     message = (F.when(kind == "start", F.concat(F.lit("Batch "), b, F.lit(" started")))
                .when(kind == "auto_start",
                      F.concat(F.lit("Batch "), b, F.lit(" auto-started (scheduled)")))

@@ -81,6 +81,22 @@ def with_access(df: DataFrame, t: Tables, user_col: str, dry_col: str,
             .drop("_acc_user", "_acc_admin", "_acc_guser", "_acc_gdry", "_acc_granted"))
 
 
+def with_access_at(df: DataFrame, t: Tables, user_col: str, dry_col: str, ts_col: str,
+                   out: str = "has_access") -> DataFrame:
+    """``with_access``, or active with a grant since revoked that held at ``ts_col``."""
+    past = (t.dryer_opening.select(F.col("dry_id").alias("_past_dry"), F.explode("past_grants").alias("g"))
+            .groupBy("_past_dry", F.col("g.app_user_id").alias("_past_user"))
+            .agg(F.collect_list(F.struct("g.granted_at", "g.revoked_at")).alias("_past"))
+            .join(active_users(t).select(F.col("app_user_id").alias("_past_user")), "_past_user"))
+    held = F.exists("_past", lambda g: (g["granted_at"] <= F.col(ts_col))
+                    & (g["revoked_at"].isNull() | (F.col(ts_col) < g["revoked_at"])))
+    return (with_access(df, t, user_col, dry_col, out)
+            .join(past, (F.col(user_col) == F.col("_past_user")) & (F.col(dry_col) == F.col("_past_dry")),
+                  "left")
+            .withColumn(out, F.col(out) | F.coalesce(held, F.lit(False)))
+            .drop("_past_user", "_past_dry", "_past"))
+
+
 def visible_areas(t: Tables) -> DataFrame:
     """(app_user_id, area_id, area_name): admins see every area row, empty ones
     included; other users see areas holding a dryer they can access."""

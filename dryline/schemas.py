@@ -2,7 +2,7 @@
 
 Parquet enforces no constraint, so the rules that the tables must obey are kept
 here as data (required columns, value domains, lengths, keys) and checked by
-``dryline.operators.validation``.
+``dryline.operators.maintenance``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ PHASE = _struct(("phase_id", L), ("phase_order", I), ("duration_seconds", I),
 CONDITION = _struct(("condition_id", L), ("sensor_id", L), ("value", D), ("cp_operator", S))
 POLICY_ACTION = _struct(("action_id", L), ("control_id", L), ("action_type", S))
 GRANT = _struct(("scope_id", L), ("area_id", L), ("dry_id", L))
+PAST_GRANT = _struct(("grant_id", L), ("app_user_id", L), ("granted_at", TS), ("revoked_at", TS))
+REQUESTED_ACTION = _struct(("control_id", L), ("action_type", S), ("start_offset_seconds", I),
+                           ("duration_seconds", I))
+REQUESTED_PHASE = _struct(("phase_order", I), ("duration_seconds", I), ("humidity", D),
+                          ("temperature", D), ("light", D), ("actions", T.ArrayType(REQUESTED_ACTION)))
 
 TABLES: dict[str, T.StructType] = {
     "area": _struct(("area_id", L), ("area_name", S), ("created_at", TS)),
@@ -59,7 +64,13 @@ TABLES: dict[str, T.StructType] = {
     "plant_log": _struct(("log_id", L), ("log_style", S), ("message", S), ("created_at", TS),
                          ("batch_id", L), ("sensor_id", L), ("control_id", L),
                          ("app_user_id", L), ("value", D)),
+    "dryer_opening": _struct(("dry_id", L), ("status", S), ("past_grants", T.ArrayType(PAST_GRANT))),
+    "run_ticket": _struct(("request_id", L), ("batch_id", L)),
+    "floor_request": _struct(("request_id", L), ("ts", TS), ("app_user_id", L), ("action", S),
+                             ("target_id", L), ("body", S), ("phases", T.ArrayType(REQUESTED_PHASE))),
 }
+# The run table as it stood when the period opened.
+TABLES["run_opening"] = TABLES["batch_run"]
 
 # Value domains of enumerated columns (case-sensitive, as stored).
 DRYER_STATUSES = ["Running", "Idle", "Maintenance", "Stopped"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dryline.schemas import TABLES
@@ -82,6 +82,26 @@ class Tables:
     def plant_log(self) -> DataFrame:
         return self.read("plant_log")
 
+    @cached_property
+    def run_opening(self) -> DataFrame:
+        return self.read("run_opening")
+
+    @cached_property
+    def dryer_opening(self) -> DataFrame:
+        return self.read("dryer_opening")
+
+    @cached_property
+    def run_ticket(self) -> DataFrame:
+        return self.read("run_ticket")
+
+    @cached_property
+    def floor_request(self) -> DataFrame:
+        return self.read("floor_request")
+
+    def with_floor_requests(self) -> Tables:
+        """The same bundle whose requests include those sent from the plant floor."""
+        return self.replaced(api_request=self.api_request.unionByName(self.floor_request.drop("phases")))
+
     # flat views of the nested documents
     @cached_property
     def phase(self) -> DataFrame:
@@ -139,6 +159,18 @@ class Tables:
             req = req.where(F.col("action").isin(*actions))
         return req.dropDuplicates(["request_id"])
 
+    def parsed_requests(self, actions: list[str], **fields: Column) -> DataFrame:
+        """Distinct requests of ``actions`` with ``fields`` read from their body, parsed as ``_v``.
+
+        The fields are read before copies are dropped: the optimizer then keeps them as columns
+        instead of repeating the parsing in every later filter.
+        """
+        return (self.api_request.where(F.col("action").isin(actions))
+                .withColumn("_v", F.try_parse_json("body"))
+                .select("request_id", "ts", F.col("app_user_id").alias("caller"), "action", "target_id",
+                        *[value.alias(name) for name, value in fields.items()])
+                .dropDuplicates(["request_id"]))
+
 
 def load_tables(spark: SparkSession, location: str) -> Tables:
     """Typed, lazy scan of every plant table stored under ``location``."""

@@ -48,5 +48,10 @@ def run(batch_id, dry_id, recipe_id, mode="manual", status="pending", created=-6
             recipe_id, user_id, at(created))
 
 
+def opened(dry_id, status="Idle", past=()):
+    """A dryer as the period opened; past grants as (grant_id, user, from, until)."""
+    return (dry_id, status, list(past))
+
+
 def request(rid, seconds, action, target=None, body="{}", user_id=1):
     return (rid, at(seconds), user_id, action, target, body)

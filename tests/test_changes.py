@@ -3,13 +3,17 @@ defaults and new snapshots."""
 
 from __future__ import annotations
 
-from dryline.operators import changes, controls, snapshots
+from dryline.operators import changes, controls, lifecycle, snapshots
 from dryline.sources.tables import load_tables
 from tests.plantdata import at, dryer, recipe, request, run, user, write_plant
 
 ADMIN, OPERATOR = 1, 2
 
 
+def micros(seconds):
+    return int(at(seconds).timestamp()) * 1_000_000
+
+
 def _plant(spark, requests, **extra):
     tables = {
         "app_user": [user(ADMIN, admin=True), user(OPERATOR, grants=[(1, 1, None)]),
@@ -134,6 +138,7 @@ def test_creates_check_in_order_and_take_defaults(spark):
 
 
 def test_manual_commands_and_admission(spark):
+    running = [run(1, 1, 1, status="running", start=at(0)), run(2, 2, 1, status="running", start=at(0))]
     t = _plant(spark, [
         request(1, 100, "batch_control", 1, '{"control_id": 5, "action_type": "activate"}',
                 OPERATOR),
@@ -148,14 +153,14 @@ def test_manual_commands_and_admission(spark):
                 '"operation_mode": "manual", "scheduled_delay_seconds": 60}', ADMIN),
         request(7, 202, "batch_create", None, '{"dry_id": 2, "fruit_id": 1, "recipe_id": 1, '
                 '"operation_mode": "manual"}', OPERATOR),
-    ], batch_run=[run(1, 1, 1, status="running", start=at(0)),
-                  run(2, 2, 1, status="running", start=at(0))])
+    ], batch_run=running, run_opening=running)
     manual = {r.request_id: (r.reason, r.status)
               for r in controls.manual_control_actions(t).collect()}
     assert manual == {1: (None, "active"), 2: ("BUSINESS_RULE_VIOLATION", None),
                       3: ("VALIDATION_ERROR", None), 4: ("FORBIDDEN", None)}
     adm = {r.request_id: (r.admitted, r.reason, r.scheduled_start_time)
-           for r in changes.admit_batch_requests(t).collect()}
+           for r in lifecycle.admit_batch_requests(t, lifecycle.replay_lifecycle(
+               t, micros(0), micros(86400))).collect()}
     assert adm[5][1] == "CONFLICT"          # a run is going on dryer 1
     assert adm[6][1] == "VALIDATION_ERROR"  # manual runs take no schedule
     assert adm[7][1] == "FORBIDDEN"
