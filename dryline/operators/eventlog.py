@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dryline.operators import changes, controls, lifecycle, rules
 from dryline.operators import telemetry as tm
 from dryline.operators.ordered import global_position
+from dryline.session import cut_lineage
 from dryline.sources.tables import Tables
 
 LOG_COLUMNS = ["log_style", "message", "created_at", "batch_id", "sensor_id", "control_id",
@@ -248,6 +249,6 @@ def build_plant_log(t: Tables, period_start_us: int, as_of_us: int) -> DataFrame
     """The whole event log of the period from the landed messages and requests."""
     accepted, readings = reading_events(t)
     _, rule_rows = rule_events(t, accepted)
-    replay = lifecycle.replay_lifecycle(t, period_start_us, as_of_us)
+    replay = cut_lineage(t.spark, lifecycle.replay_lifecycle(t, period_start_us, as_of_us))
     parts = [readings, rule_rows, control_events(t), lifecycle_events(t, replay), audit_events(t)]
     return number_log(reduce(DataFrame.unionByName, parts))
