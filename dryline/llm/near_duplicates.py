@@ -65,7 +65,8 @@ def bag_minhash(rows: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n:
         count = np.arange(drawn + 1, drawn + points + 1, dtype=np.uint64) * _STEP
         first = mix(seed[:, None] + count)
         gaps = -np.log(_uniform(first)) / (REGISTERS * width[:, None])
-        times = time[:, None] + np.cumsum(gaps, axis=1)
+        # Added one after another, so a point's time has the same last bit however many are drawn at once.
+        times = np.cumsum(np.column_stack((time, gaps)), axis=1)[:, 1:]
         second = mix(first ^ _STEP)
         register = (second % np.uint64(REGISTERS)).astype(np.int64)
         # A point stands at a random level of its interval and counts below the weight only.

@@ -131,6 +131,16 @@ def test_signatures_agree_as_often_as_multisets_overlap():
     assert np.mean(agreed) == pytest.approx(expected, abs=0.02)
 
 
+def test_band_hashes_do_not_depend_on_the_batch():
+    draw = random.Random(9)
+    texts = [" ".join(words(draw, n)) for n in (1, 5, 9, 12, 24, 50, 50, 104)]
+    alone = [near_duplicates.band_hashes([t])[0].tolist() for t in texts]
+    for others in (0, 3, 40, 900):
+        more = [" ".join(words(draw, 60)) for _ in range(others)]
+        found = near_duplicates.band_hashes(texts + more)
+        assert [f.tolist() for f in found[:len(texts)]] == alone
+
+
 def test_block_index_finds_all_fingerprints_within_the_radius():
     draw = np.random.default_rng(6)
     known = draw.integers(0, 1 << 63, 50).astype(np.uint64)
