@@ -1,6 +1,7 @@
 """Find passages of benchmark items in documents.
 
-A window as long as the item slides over each document, and both are reduced to
+A window as long as the item slides over each document (a shorter document is one
+window as a whole), and both are reduced to
 64-bit SimHash fingerprints of their five-word shingles. The fingerprints are cut into
 blocks: two of them within the radius must be nearly equal in at least one block, so
 looking up the few neighbours of each block finds every item within the radius. What is
@@ -120,11 +121,13 @@ class PassageFinder:
             low = max(0, int(part[0]) - max(self.by_size) + 1)
             area = shingles[low:int(part[-1]) + max(self.by_size)]
             for size, (own, index) in self.by_size.items():
-                if len(area) < size:
+                # A text shorter than the item is one window, if it is long enough to be similar.
+                window = min(size, len(area))
+                if window / size < THRESHOLD:
                     continue
-                for start, k in index.near(simhash(area, size)):
+                for start, k in index.near(simhash(area, window)):
                     item_id, wanted = self.items[own[k]]
-                    score = similarity(area[start:start + size], wanted)
+                    score = similarity(area[start:start + window], wanted)
                     if score >= THRESHOLD and score > best.get(own[k], (0, 0, 0.0))[2]:
                         best[own[k]] = item_id, low + int(start), score
         return sorted(best.values())

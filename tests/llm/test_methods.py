@@ -153,6 +153,18 @@ def test_block_index_finds_all_fingerprints_within_the_radius():
     assert near == {tuple(p) for p in np.argwhere(apart <= benchmark_overlap.RADIUS).tolist()}
 
 
+def test_documents_shorter_than_a_benchmark_item_are_compared():
+    draw = random.Random(10)
+    items = [words(draw, n) for n in (40, 40, 60, 15)]
+    finder = benchmark_overlap.PassageFinder([(k, " ".join(item)) for k, item in enumerate(items)])
+    for k, item in enumerate(items):
+        for part in (item[1:], item[:-1], item[1:-1]):
+            (found, start, score), = finder.find(" ".join(part))
+            assert (found, start) == (k, 0)
+            assert score == pytest.approx(multiset_similarity(" ".join(part), " ".join(item)))
+        assert finder.find(" ".join(item[:len(item) * 7 // 10])) == []
+
+
 def test_word_hashes_follow_the_words():
     text = " One two\tone\x0bTWO é x "
     hashes = word_hashes(text)
