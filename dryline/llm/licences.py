@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,8 +23,9 @@ _GRANT = """Permission is hereby granted, free of charge, to any person obtainin
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-Software is furnished to do so, subject to the following conditions: The above copyright notice and
-this permission notice shall be included in all copies or substantial portions of the Software."""
+Software is furnished to do so"""
+_KEEP_NOTICE = """subject to the following conditions: The above copyright notice and this permission notice
+shall be included in all copies or substantial portions of the Software."""
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
 BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
@@ -35,9 +37,18 @@ retain the above copyright notice, this list of conditions and the following dis
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
-_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used
+_BSD_ADVERTS = """3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the copyright holder."""
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used
 to endorse or promote products derived from this software without specific prior written
 permission."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted"""
+_ISC_END = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE
+LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING
+OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 _BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
 FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
@@ -47,47 +58,115 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
 USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for kind, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                       ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+                       ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        for version, reach in (("4.0", "International"), ("3.0", "Unported")):
+            yield f"CC-{kind}-{version}", f"Licensed under CC {kind} {version}."
+            yield (f"CC-{kind}-{version}",
+                   f"This work is licensed under a Creative Commons {name} {version} {reach} License.")
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    """The notices differ in few words, so each licence has every form; else a neighbour's could be closer."""
+    for short, kind, version in (("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"),
+                                 ("GPL-3.0", "General", "3"), ("AGPL-3.0", "Affero General", "3"),
+                                 ("LGPL-2.0", "Library General", "2"),
+                                 ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3")):
+        licence, publisher = f"GNU {kind} Public License", "as published by the Free Software Foundation"
+        for end, terms in (
+                ("or-later", f"""{licence} {publisher}, either version {version} of the License, or (at your
+                 option) any later version"""),
+                ("only", f"{licence} {publisher}, version {version} of the License"),
+                ("only", f"{licence} version {version} {publisher}")):
+            for work in ("program", "library"):
+                yield f"{short}-{end}", f"""This {work} is free software: you can redistribute it and/or modify
+                    it under the terms of the {terms}. This {work} is distributed in the hope that it will be
+                    useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
+                    FITNESS FOR A PARTICULAR PURPOSE. See the {licence} for more details."""
+        statement = f"This work is licensed under the {licence}, version {version}"
+        yield f"{short}-only", f"{statement}."
+        yield f"{short}-or-later", f"{statement} or later."
+        yield f"{short}-or-later", f"{statement} or any later version."
+
+
 #: Licence by SPDX identifier, with the texts and notices that declare it.
 TEMPLATES: list[tuple[str, str]] = [
-    ("MIT", f"{_GRANT} {_AS_IS}"),
+    ("MIT", f"{_GRANT}, {_KEEP_NOTICE} {_AS_IS}"),
+    ("MIT-0", f"{_GRANT}. {_AS_IS}"),
     ("BSD-2-Clause", f"{_BSD_START} {_BSD_END}"),
-    ("BSD-3-Clause", f"{_BSD_START} {_BSD_NAMES} {_BSD_END}"),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-     without fee is hereby granted, provided that the above copyright notice and this permission notice
-     appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
-     REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
-     SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
-     WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
-     OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
-     SOFTWARE."""),
+    ("BSD-3-Clause", f"{_BSD_START} 3. {_BSD_NAMES} {_BSD_END}"),
+    ("BSD-4-Clause", f"{_BSD_START} {_BSD_ADVERTS} 4. {_BSD_NAMES} {_BSD_END}"),
+    ("ISC", f"""{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in
+     all copies. {_ISC_END}"""),
+    ("0BSD", f"{_ISC_GRANT}. {_ISC_END}"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
      file except in compliance with the License. You may obtain a copy of the License at
      http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
      writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
      WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
      language governing permissions and limitations under the License."""),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under
-     the terms of the GNU General Public License as published by the Free Software Foundation, either
-     version 3 of the License, or (at your option) any later version. This program is distributed in the
-     hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-     MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-     details."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If
      a copy of the MPL was not distributed with this file, You can obtain one at
      https://mozilla.org/MPL/2.0/."""),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0
-     International License."""),
-    ("CC-BY-NC-4.0", """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
-     International License."""),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("Zlib", "Licensed under the zlib License."),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the
+     authors be held liable for any damages arising from the use of this software. Permission is granted to
+     anyone to use this software for any purpose, including commercial applications, and to alter it and
+     redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be
+     misrepresented; you must not claim that you wrote the original software. If you use this software in a
+     product, an acknowledgment in the product documentation would be appreciated but is not required. 2.
+     Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+     original software. 3. This notice may not be removed or altered from any source distribution."""),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to
+     copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+     compiled binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions that
+     recognize copyright laws, the author or authors of this software dedicate any and all copyright interest
+     in the software to the public domain. We make this dedication for the benefit of the public at large and
+     to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+     relinquishment in perpetuity of all present and future rights to this software under copyright law."""),
+    ("Unlicense", "Released under the Unlicense."),
+    ("BSL-1.0", """Permission is hereby granted, free of charge, to any person or organization obtaining a copy
+     of the software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+     display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software,
+     and to permit third-parties to whom the Software is furnished to do so, all subject to the following: The
+     copyright notices in the Software and this entire statement, including the above license grant, this
+     restriction and the following disclaimer, must be included in all copies of the Software, in whole or in
+     part, and all derivative works of the Software, unless such copies or derivative works are solely in the
+     form of machine-executable object code generated by a source language processor."""),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BUSL-1.1", "Licensed under the Business Source License 1.1."),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse
+     Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("EPL-1.0", """This program and the accompanying materials are made available under the terms of the Eclipse
+     Public License v1.0 which accompanies this distribution, and is available at
+     http://www.eclipse.org/legal/epl-v10.html"""),
+    *((f"EPL-{version}", text) for version in ("1.0", "2.0") for text in (
+        f"Licensed under the Eclipse Public License, Version {version}.",
+        f"""Eclipse Public License - v {version} THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS
+         ECLIPSE PUBLIC LICENSE ("AGREEMENT"). ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES
+         RECIPIENT'S ACCEPTANCE OF THIS AGREEMENT.""")),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", """the author(s) have dedicated all copyright and related and neighboring rights to this software
+     to the public domain worldwide."""),
+    ("CC0-1.0", """The laws of most jurisdictions throughout the world automatically confer exclusive Copyright
+     and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of
+     an original work of authorship and/or a database (each, a "Work")."""),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("LGPL-3.0-only", """This version of the GNU Lesser General Public License incorporates the terms and
+     conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed
+     below."""),
+    *_creative_commons(), *_gnu(),
 ]
 #: The least Dice coefficient of a match.
 THRESHOLD = 0.9

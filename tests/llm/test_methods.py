@@ -99,6 +99,30 @@ def test_licences_are_found_inside_other_text():
     assert scanner.scan("the licence of the software is the licence") == scanner.scan(None) == []
 
 
+def test_each_licence_notice_gets_its_own_name():
+    scanner = LicenceScanner()
+    notice = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}
+        Public License as published by the Free Software Foundation; either version {2} of the License, or (at
+        your option) any later version. This {0} is distributed in the hope that it will be useful, but WITHOUT
+        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+        See the GNU {1} Public License for more details."""
+    for name, kind, version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+                                ("AGPL-3.0", "Affero General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                                ("LGPL-3.0", "Lesser General", "3")):
+        for work in ("program", "library", "file"):
+            assert [m[0] for m in scanner.scan(notice.format(work, kind, version))] == [f"{name}-or-later"]
+        line = f"This work is licensed under the GNU {kind} Public License, version {version}."
+        assert [m[0] for m in scanner.scan(line)] == [f"{name}-only"]
+    for name, text in (
+            ("CC0-1.0", "To the extent possible under law, Jo Doe has waived all copyright and related or "
+                        "neighboring rights to Example."),
+            ("EPL-2.0", "Licensed under the Eclipse Public License, Version 2.0"),
+            ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file)"),
+            ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0")):
+        assert [m[0] for m in scanner.scan(text)] == [name]
+    assert {"Unlicense", "Zlib", "0BSD", "MIT-0", "BSD-4-Clause"} <= {name for name, _ in TEMPLATES}
+
+
 def words(draw: random.Random, n: int) -> list[str]:
     return ["".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
 
