@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers follow exact
 patterns. Keys, tokens and passwords have no fixed form, so several weak
-labelers vote on every long code-like string: its character mix, a list of
-prefixes that services give their keys, and the words and signs before it. No
+labelers vote on every long code-like string and on every value that is assigned to
+a secret's name: its character mix, a list of prefixes that services give their keys,
+and the words and signs before it. No
 labelled data is needed: expectation-maximisation works out from the votes' agreement
 how reliable each labeler is, and a logistic classifier trained on the
 resulting probabilities makes the final choice.
@@ -36,10 +37,14 @@ CODE = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{16,}+={0,2}")
 #: How well-known services begin their keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "sk-", "sk_live_",
                 "sk_test_", "pk_live_", "xoxb-", "xoxp-", "eyJ", "npm_", "hf_", "ya29")
+#: Names of secrets; an author is none.
 NAMED = re.compile(
-    r"(?:token|secret|passw(?:or)?d|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|auth\w*|credential\w*)"
+    r"(?:token|secret|passw(?:or)?d|pwd|api[ _-]?key|access[ _-]?key|private[ _-]?key|auth(?!or(?!i[sz]))\w*|credential\w*)"
     r"\W{0,12}$", re.I)
-ASSIGNED = re.compile(r"[=:]\s*[\"'`]?$")
+ASSIGNED = re.compile(r"[=:]>?\s*[\"'`]?$")
+SIGN = re.compile(r"[=:]++>?\s*+")
+#: An assigned value goes to its closing quote or, without quotes, to the next space.
+VALUE = re.compile(r""""((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|`([^`\n]++)`|["'`]?([^\s"'`]\S*+)""")
 #: Labelers; each votes 1 (secret), -1 (no secret) or 0 (no opinion).
 LABELERS = ("mix", "prefix", "name", "sign")
 
@@ -78,7 +83,7 @@ def exact_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def votes(text: str, start: int, end: int) -> tuple[int, int, int, int]:
-    """What each labeler says about the code-like string at ``start``."""
+    """What each labeler says about the possible secret at ``start``."""
     code, before = text[start:end], text[max(0, start - 40):start]
     digits = sum(c.isdigit() for c in code)
     mix = 0
@@ -90,13 +95,39 @@ def votes(text: str, start: int, end: int) -> tuple[int, int, int, int]:
             1 if ASSIGNED.search(before) else -1)
 
 
+def named_values(text: str) -> list[tuple[int, int]]:
+    """(start, end) of all values assigned to a secret's name, of any length and characters."""
+    out, done = [], 0
+    for sign in SIGN.finditer(text):
+        if sign.start() < done or not NAMED.search(text, max(0, sign.start() - 40), sign.start()):
+            continue
+        if value := VALUE.match(text, sign.end()):
+            start, done = value.span(value.lastindex)
+            if value.lastindex == 4:  # punctuation of the sentence around it
+                done = start + len(value[4].rstrip(".,;)]}"))
+            if start < done:
+                out.append((start, done))
+    return out
+
+
 def _read(text: str | None) -> tuple[list[dict], list[dict]]:
     if not text:
         return [], []
     spans = exact_spans(text)
-    codes, reached, k = [], -1, 0
+    values, codes, reached, k = named_values(text), [], -1, 0
+    for start, end in values:
+        while k < len(spans) and spans[k][0] <= start:
+            reached = max(reached, spans[k][1])
+            k += 1
+        if reached < end:  # a value that an exact pattern claims in part is still one secret
+            codes.append({"start": start, "end": end, "votes": votes(text, start, end)})
+    reached, k, v = -1, 0, 0
     for match in CODE.finditer(text):
         start, end = match.span()
+        while v < len(values) and values[v][1] <= start:
+            v += 1
+        if v < len(values) and values[v][0] <= start:
+            continue
         while k < len(spans) and spans[k][0] < end:
             reached = max(reached, spans[k][1])
             k += 1

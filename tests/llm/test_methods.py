@@ -78,6 +78,16 @@ def test_secrets_are_told_from_long_words():
     assert [score > 0 for score in np.column_stack((patterns, np.ones(3))) @ weights] == [False, True, True]
 
 
+def test_values_of_secret_names_are_candidates():
+    # Passwords made up for the test.
+    for text, values in (
+            ('password = "Summer2024!" end', ["Summer2024!"]), ("pwd: x9$k, then", ["x9$k"]),
+            ("{'db_password': 'a b\\'c', 'user': 'me'}", ["a b\\'c"]), ("config: passwd=p@ss:w0rd!", ["p@ss:w0rd!"]),
+            ("api_key => `k-1`", ["k-1"]), ('token="open', ["open"]), ("author: Jo Doe, secretary: Al", []),
+            ("password:", []), ("password = .", [])):
+        assert [text[s:e] for s, e in personal_data.named_values(text)] == values
+
+
 def test_main_text_leaves_page_furniture_out():
     furniture = ("<header>Site</header><nav><a href=/a>Menu</a></nav><div class='ad'>Buy now</div>"
                  "<script>var t='</p>'</script><!-- note -->")
