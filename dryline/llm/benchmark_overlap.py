@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dryline.llm.text import shingle_hashes, text_function, word_hashes
+from dryline.llm.text import row_ids, shingle_hashes, text_function, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -163,6 +163,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; rows without an id stay."""
-    found = find_benchmark_passages(docs, benchmark, id_col, text_col).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+    """``docs`` without the documents that contain a benchmark item."""
+    rows = docs.withColumn("_row", row_ids(docs, id_col, text_col))
+    found = find_benchmark_passages(rows, benchmark, "_row", text_col).select("_row").distinct()
+    return rows.join(found, "_row", "left_anti").select(docs.columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dryline.llm.components import components
 from dryline.llm.storage import written
-from dryline.llm.text import mix, shingle_hashes, text_function, word_hashes
+from dryline.llm.text import mix, row_ids, shingle_hashes, text_function, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -238,9 +238,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    Rows without an id stay.
+    Rows without an id are compared like all others. Those that have no words either stay.
     """
-    kept = (near_duplicate_classes(docs, id_col, text_col)
-            .where(F.col(id_col) == F.col("class_id")).select(id_col).distinct())
-    one = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return one.unionByName(docs.where(F.col(id_col).isNull()))
+    worded = F.coalesce(F.col(text_col).rlike(r"[^ \t-\r]"), F.lit(False))
+    bare = F.col(id_col).isNull() & ~worded
+    rows = docs.where(~bare).withColumn("_row", row_ids(docs, id_col, text_col))
+    kept = (near_duplicate_classes(rows, "_row", text_col)
+            .where(F.col("_row") == F.col("class_id")).select("_row").distinct())
+    one = rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return one.unionByName(docs.where(bare))

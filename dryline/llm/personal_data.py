@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryline.llm.storage import written
-from dryline.llm.text import text_function
+from dryline.llm.text import row_ids, text_function
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -221,15 +221,16 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "d
     """``docs`` with all personal data in ``text_col`` masked; other columns and rows stay.
 
     Only documents with findings meet their spans in a join. Rows that repeat an
-    id must repeat its text as well.
+    id must repeat its text as well; rows without an id are found by their text.
     """
-    found = find_personal_data(docs, text_col, id_col).where(F.size("spans") > 0).dropDuplicates([id_col])
+    rows = docs.withColumn("_row", row_ids(docs, id_col, text_col))
+    found = find_personal_data(rows, text_col, "_row").where(F.size("spans") > 0).dropDuplicates(["_row"])
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else mask(t, s) for t, s in zip(texts, spans, strict=True)],
                          dtype=object)
 
-    joined = docs.join(found.withColumnRenamed("spans", "_spans"), id_col, "left")
+    joined = rows.join(found.withColumnRenamed("spans", "_spans"), "_row", "left")
     clean = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(masked(text_col, "_spans"))
     return joined.withColumn(text_col, clean).select(docs.columns)

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Inverse of MULTIPLIER modulo 2**64.
@@ -123,6 +123,16 @@ def text_function(fn: Callable[[list[str | None]], object], returns: str) -> Cal
     return apply
 
 
+def row_ids(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """The id of each row or, where it is null, a large number made from the text.
+
+    Equal texts without an id share their number.
+    """
+    made = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    kind = docs.schema[id_col].dataType
+    return F.coalesce(id_col, made.cast(kind) if isinstance(kind, StringType) else made)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Let Spark hand texts to Python in batches of ``BATCH_ROWS`` rows in this session."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
