@@ -32,8 +32,8 @@ UNKNOWN = "und"
 BUCKETS = 4096
 #: Expected number of training texts of each language.
 SAMPLE_PER_LANGUAGE = 600
-#: Labels beyond this many most frequent ones are not learned.
-MAX_LANGUAGES = 40
+#: Expected number of training texts of all languages; if there are many, each gives fewer.
+SAMPLE = 24_000
 #: Steepness of the logistic curve that turns a margin into a score.
 SLOPE = 4.0
 
@@ -122,19 +122,17 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        id_col: str = "doc_id",
                        sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from a hashed sample of labelled texts, about ``sample_per_language`` of each language.
+    """Learn every label from a hashed sample of labelled texts, about ``sample_per_language`` of each.
 
-    Only the sample's feature vectors reach the driver, at most
-    ``MAX_LANGUAGES * sample_per_language`` of them.
+    Only the sample's feature vectors reach the driver, about ``SAMPLE`` of them at most.
     """
     named = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sizes = {r[0]: r[1] for r in named.groupBy(lang_col).count()
-             .orderBy(F.desc("count"), lang_col).limit(MAX_LANGUAGES).collect()}
+    sizes = {r[0]: r[1] for r in named.groupBy(lang_col).count().orderBy(lang_col).collect()}
+    each = min(sample_per_language, SAMPLE / max(len(sizes), 1))
     # The share of each language to take is known, so choosing rows needs no shuffle.
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    wanted = F.lit(False)
-    for lang, count in sizes.items():
-        wanted = wanted | ((F.col(lang_col) == lang) & (draw < sample_per_language / count))
+    shares = [F.lit(v) for lang, count in sizes.items() for v in (lang, each / count)]
+    wanted = draw < F.create_map(*shares)[F.col(lang_col)] if shares else F.lit(False)
 
     def vectors(texts: list[str | None]) -> list[bytes | None]:
         found = [trigram_counts(t) for t in texts]
