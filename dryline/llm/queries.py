@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dryline.llm import (benchmark_overlap, bpe, html_text, language, licences, near_duplicates,
+from dryline.llm import (benchmark_overlap, bpe, filter_audit, html_text, language, licences, near_duplicates,
                          personal_data, quality_rules, resampling, token_counts)
 from dryline.llm.storage import written
 from dryline.llm.text import read_table
@@ -98,3 +98,13 @@ def document_encoding(spark: SparkSession, location: str) -> DataFrame:
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What five text filters (A to E) remove from every source of documents, in each of their orders."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text", "source")
+    labels = read_table(spark, location, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.text_failures(docs).join(labels, "doc_id", "left")
+    filters = dict(zip("ABCDE", map(F.col, ["short", "repetitive", "capitals", "symbols", "copied"]), strict=True))
+    return filter_audit.audit_filters(judged, F.col("source"), filters, F.col("good"), F.col("toxic"))
