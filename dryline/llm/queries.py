@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dryline.llm import (benchmark_overlap, bpe, filter_audit, html_text, language, licences, near_duplicates,
-                         personal_data, quality_rules, resampling, token_counts)
+                         personal_data, quality_rules, resampling, token_counts, warc)
 from dryline.llm.storage import written
 from dryline.llm.text import read_table
+from dryline.session import checkpoint_root
 
 TOKEN_LIMIT = 4096
 
@@ -108,3 +111,10 @@ def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
     judged = filter_audit.text_failures(docs).join(labels, "doc_id", "left")
     filters = dict(zip("ABCDE", map(F.col, ["short", "repetitive", "capitals", "symbols", "copied"]), strict=True))
     return filter_audit.audit_filters(judged, F.col("source"), filters, F.col("good"), F.col("toxic"))
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write every page to a new archive, read the archive back, and say what it holds of each page."""
+    path = f"{checkpoint_root(spark)}/corpus/archive-{uuid.uuid4().hex}"
+    warc.write_archive(read_table(spark, location, "pages").select("page_id", "url", "html"), path)
+    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
