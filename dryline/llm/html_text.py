@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from dryline.llm.text import text_function
 
+#: A quote opens a value only right after "="; anywhere else it is a character like others.
+VALUE = r"""\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+"""
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?/][^>]*>""",
-    re.S)
-ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+    rf"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|={VALUE})*+)>|<[!?/][^>]*>", re.S)
+ATTRIBUTE = re.compile(rf"([^\s=/>]++)(?:\s*+=({VALUE}))?+")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is not markup: everything up to the end tag is theirs.
@@ -40,6 +41,7 @@ BLOCK = {"address", "article", "aside", "blockquote", "center", "dd", "details",
 #: A start tag on the left ends an open element on the right, if no other container is between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"},
           "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 DROP_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav",
              "noscript", "object", "search", "select", "svg", "template"}
 DROP_ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu",
@@ -51,6 +53,12 @@ DROP_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
               "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
               "respond", "share", "sidebar", "sponsor", "sponsored", "subscribe", "toolbar",
               "widget"}
+#: Words beside them in the id of page furniture. An id with any other word is the name of a chapter, such as
+#: "comments-in-python": ids are often made from headings.
+PLACE_WORDS = {"area", "bar", "block", "body", "bottom", "box", "buttons", "container", "content", "form", "global",
+               "inner", "left", "links", "list", "main", "outer", "overlay", "page", "panel", "posts", "primary",
+               "reader", "right", "secondary", "section", "signup", "site", "slot", "social", "thread", "top",
+               "unit", "user", "wrap", "wrapper"}
 #: "has-sidebar" on a content element says what stands beside it, not what it is.
 NOT_AFTER = {"has", "with", "no", "without"}
 
@@ -70,22 +78,30 @@ class Node:
             parent.children.append(self)
 
 
-def _furniture(tag: str, attributes: str, inside_article: bool) -> bool:
+def _attributes(raw: str) -> dict[str, str]:
+    """The values by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(raw):
+        value = value.strip()
+        found.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    return found
+
+
+def _furniture(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
     if tag in DROP_TAGS or (tag == "header" and not inside_article):
         return True
     if not attributes:
         return False
-    if HIDDEN.search(attributes):
+    if "hidden" in attributes or INVISIBLE.search(attributes.get("style", "")):
+        return True
+    if attributes.get("role", "").lower() in DROP_ROLES:
         return True
-    for name, value in ATTRIBUTE.findall(attributes):
-        value = value.strip("\"'")
-        if name.lower() == "role" and value.lower() in DROP_ROLES:
+    for name in ("class", "id"):
+        words = [w.lower() for w in WORD.findall(attributes.get(name, ""))]
+        if name == "id" and (tag in HEADINGS or not DROP_WORDS.union(PLACE_WORDS).issuperset(words)):
+            continue
+        if any(w in DROP_WORDS and (k == 0 or words[k - 1] not in NOT_AFTER) for k, w in enumerate(words)):
             return True
-        if name.lower() in ("class", "id"):
-            words = [w.lower() for w in WORD.findall(value)]
-            if any(w in DROP_WORDS and (k == 0 or words[k - 1] not in NOT_AFTER)
-                   for k, w in enumerate(words)):
-                return True
     return False
 
 
@@ -148,7 +164,8 @@ def parse(html: str) -> tuple[Node, list[tuple[str, Node]]]:
             continue
         if node.tag == "head" and tag not in HEAD_CONTENT:
             node = root
-        article = tag in ("article", "main") or "articleBody" in attributes
+        attributes = _attributes(attributes) if attributes else {}
+        article = tag in ("article", "main") or attributes.get("itemprop") == "articleBody"
         drop = not article and _furniture(tag, attributes, _inside(node))
         if tag in BLOCK or (tag not in VOID and (drop or tag == node.tag)):
             flush()
