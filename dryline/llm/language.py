@@ -20,12 +20,26 @@ from dryline.llm.text import text_function
 
 #: Language families by ISO 639-1 code; a code that is not listed is a family of its own.
 FAMILIES = {
-    "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "uralic": ("et", "fi", "hu"),
-    "indo-aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
-    "turkic": ("az", "kk", "tr", "uz"),
+    "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv", "yi"),
+    "romance": ("an", "ca", "co", "es", "fr", "gl", "ht", "it", "la", "oc", "pt", "rm", "ro", "sc", "wa"),
+    "slavic": ("be", "bg", "bs", "cs", "cu", "hr", "mk", "pl", "ru", "sh", "sk", "sl", "sr", "uk"),
+    "baltic": ("lt", "lv"),
+    "celtic": ("br", "cy", "ga", "gd", "gv", "kw"),
+    "uralic": ("et", "fi", "hu", "kv", "se"),
+    "indo-aryan": ("as", "bn", "dv", "gu", "hi", "ks", "mr", "ne", "or", "pa", "pi", "sa", "sd", "si", "ur"),
+    "iranian": ("fa", "ku", "os", "ps", "tg"),
+    "turkic": ("az", "ba", "cv", "kk", "ky", "tk", "tr", "tt", "ug", "uz"),
+    "dravidian": ("kn", "ml", "ta", "te"),
+    "afroasiatic": ("aa", "am", "ar", "ha", "he", "mt", "om", "so", "ti"),
+    "bantu": ("hz", "kg", "ki", "kj", "lg", "ln", "lu", "nd", "ng", "nr", "ny", "rn", "rw", "sn", "ss", "st", "sw",
+              "tn", "ts", "ve", "xh", "zu"),
+    "west african": ("ak", "bm", "ee", "ff", "ig", "sg", "tw", "wo", "yo"),
+    "austronesian": ("ch", "fj", "ho", "id", "jv", "mg", "mh", "mi", "ms", "na", "sm", "su", "tl", "to", "ty"),
+    "sino-tibetan": ("bo", "dz", "ii", "my", "zh"),
+    "tai": ("lo", "th", "za"),
+    "austroasiatic": ("km", "vi"),
+    "american": ("ay", "cr", "gn", "ik", "iu", "kl", "nv", "oj", "qu"),
+    "constructed": ("eo", "ia", "ie", "io", "vo"),
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
 UNKNOWN = "und"
@@ -34,10 +48,12 @@ BUCKETS = 4096
 SAMPLE_PER_LANGUAGE = 600
 #: Expected number of training texts of all languages; if there are many, each gives fewer.
 SAMPLE = 24_000
+#: Letters fall into blocks of 256 code points. A language uses the blocks that hold this share of its letters.
+LEAST_BLOCK_SHARE = 0.002
 #: Steepness of the logistic curve that turns a margin into a score.
 SLOPE = 4.0
 
-_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def trigram_counts(text: str | None) -> np.ndarray | None:
@@ -48,7 +64,7 @@ def trigram_counts(text: str | None) -> np.ndarray | None:
     if not text:
         return None
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _LETTER[np.minimum(points, 0xFFFF)] | (points > 0xFFFF)
+    letter = _LETTER[points]
     if not letter.any():
         return None
     keep = letter.copy()
@@ -61,6 +77,12 @@ def trigram_counts(text: str | None) -> np.ndarray | None:
     return counts / np.sqrt((counts * counts).sum())
 
 
+def letter_blocks(text: str) -> np.ndarray:
+    """The block of 256 code points of every letter."""
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    return points[_LETTER[points]] >> np.uint32(8)
+
+
 def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0, passes: int = 12) -> np.ndarray:
     """Weights of a linear SVM (squared hinge loss) by dual coordinate descent; y is -1 or 1."""
     weights, alpha = np.zeros(x.shape[1]), np.zeros(len(x))
@@ -108,15 +130,17 @@ class PairwiseVote:
 class LanguageModel:
     families: PairwiseVote
     languages: dict[str, PairwiseVote]
+    #: For each language, whether it uses each block of letters.
+    alphabets: dict[str, np.ndarray]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and score; ``und`` and 0 for a text without letters."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Language, score, and the share of letters that the language uses; ``und`` and 0 without letters."""
         x = trigram_counts(text)
         if x is None or not self.families.classes:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         family, first = self.families.predict(x)
         language, second = self.languages[family].predict(x)
-        return language, first * second
+        return language, first * second, float(self.alphabets[language][letter_blocks(text)].mean())
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -134,32 +158,41 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     shares = [F.lit(v) for lang, count in sizes.items() for v in (lang, each / count)]
     wanted = draw < F.create_map(*shares)[F.col(lang_col)] if shares else F.lit(False)
 
-    def vectors(texts: list[str | None]) -> list[bytes | None]:
-        found = [trigram_counts(t) for t in texts]
-        return [None if x is None else x.astype(np.float16).tobytes() for x in found]
-
-    rows = (named.where(wanted)
-            .select(lang_col, text_function(vectors, "binary")(F.col(text_col)).alias("x"))
-            .where("x is not null").collect())
+    def vectors(texts: list[str | None]) -> list[tuple]:
+        found = []
+        for text in texts:
+            x = trigram_counts(text)
+            blocks, letters = (None, None) if x is None else np.unique(letter_blocks(text), return_counts=True)
+            found.append((None, None, None) if x is None else (
+                x.astype(np.float16).tobytes(), blocks.tolist(), letters.tolist()))
+        return found
+
+    read = text_function(vectors, "struct<x:binary,blocks:array<int>,letters:array<int>>")
+    rows = (named.where(wanted).select(F.col(lang_col).alias("lang"), read(F.col(text_col)).alias("read"))
+            .select("lang", "read.*").where("x is not null").collect())
     x = np.array([np.frombuffer(r["x"], np.float16) for r in rows], np.float32).reshape(-1, BUCKETS)
-    labels = np.array([r[0] for r in rows], object)
+    labels = np.array([r["lang"] for r in rows], object)
+    letters = {lang: np.zeros(len(_LETTER) >> 8) for lang in set(labels)}
+    for row in rows:
+        letters[row["lang"]][row["blocks"]] += row["letters"]
     family = np.array([FAMILY_OF.get(lang, lang) for lang in labels], object)
     return LanguageModel(PairwiseVote.fit(x, family),
                          {f: PairwiseVote.fit(x[family == f], labels[family == f])
-                          for f in sorted(set(family))})
+                          for f in sorted(set(family))},
+                         {lang: n >= LEAST_BLOCK_SHARE * n.sum() for lang, n in letters.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1), read from the whole text alone.
+    """Add ``lang_pred``, ``score`` (0 to 1) and ``familiar``, read from the whole text alone.
 
-    Null texts and texts without a letter get ``und`` and 0, as does every text
+    ``familiar`` is the share of the text's letters that ``lang_pred`` uses: near 0 for a text in a script that
+    no labelled language has. Null texts and texts without a letter get ``und`` and zeros, as does every text
     if the model was fitted without labelled rows. Columns of those names are replaced.
     """
     predict = text_function(lambda texts: [model.predict(t) for t in texts],
-                            "struct<lang_pred:string,score:double>")
-    return (docs.withColumn("_language", predict(F.col(text_col)))
-            .withColumns({"lang_pred": F.col("_language.lang_pred"),
-                          "score": F.col("_language.score")}).drop("_language"))
+                            "struct<lang_pred:string,score:double,familiar:double>")
+    return docs.withColumn("_language", predict(F.col(text_col))).withColumns(
+        {name: F.col(f"_language.{name}") for name in ("lang_pred", "score", "familiar")}).drop("_language")
 
 
 def is_held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
