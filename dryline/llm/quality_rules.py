@@ -127,7 +127,7 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition | None, float]:
+def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition | None:
     """The threshold that best separates bad from good rows, by weighted relative accuracy."""
     def interval(name: str) -> Column:
         return F.size(F.filter(F.lit(cuts[name]), lambda edge: edge < F.expr(FEATURES[name])))
@@ -149,7 +149,13 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Cond
                     better = (b - m * all_bad / all_n) / all_n
                     if better > gain + 1e-12:
                         best, gain = Condition(name, above, edge), better
-    return best, gain
+    if best is None:
+        return None
+    # Rows on either side of the gap are told apart by any threshold in it; the middle is the safest one.
+    value = F.expr(FEATURES[best.feature])
+    low, high = rows.agg(F.max(F.when(value <= best.threshold, value)),
+                         F.min(F.when(value > best.threshold, value))).first()
+    return Condition(best.feature, best.above, (float(low) + float(high)) / 2)
 
 
 def learn_rules(labelled: DataFrame, id_col: str = "doc_id") -> DecisionList:
@@ -170,7 +176,7 @@ def learn_rules(labelled: DataFrame, id_col: str = "doc_id") -> DecisionList:
             left = left.where(~_all(rule))
         rule: list[Condition] = []
         while len(rule) < MAX_CONDITIONS:
-            condition, _ = _best_condition(left.where(grows & _all(rule)), cuts)
+            condition = _best_condition(left.where(grows & _all(rule)), cuts)
             if condition is None:
                 break
             rule.append(condition)
