@@ -238,12 +238,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    Rows without an id are compared like all others. Those that have no words either stay.
+    Rows without an id are compared like all others. Those that have no words either stay. If an id comes with
+    several texts, all of them stay where one does.
     """
     worded = F.coalesce(F.col(text_col).rlike(r"[^ \t-\r]"), F.lit(False))
     bare = F.col(id_col).isNull() & ~worded
     rows = docs.where(~bare).withColumn("_row", row_ids(docs, id_col, text_col))
     kept = (near_duplicate_classes(rows, "_row", text_col)
             .where(F.col("_row") == F.col("class_id")).select("_row").distinct())
-    one = rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    one = rows.join(kept, "_row", "left_semi").withColumn("_text", F.xxhash64(text_col)).dropDuplicates(
+        ["_row", "_text"]).select(docs.columns)
     return one.unionByName(docs.where(bare))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dryline.llm.storage import written
-from dryline.llm.text import row_ids, text_function
+from dryline.llm.text import text_function
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -193,7 +193,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "d
             score = F.lit(weights[-1])
             for k, weight in enumerate(weights[:-1]):
                 score = score + code["votes"][k] * weight
-            return score > 0
+            # A service's own key format is proof enough, however rare such keys are in these texts.
+            mixed, prefixed = (code["votes"][LABELERS.index(name)] for name in ("mix", "prefix"))
+            return (score > 0) | ((prefixed > 0) & (mixed >= 0))
 
         secret = F.transform(F.filter("codes", sure), lambda c: F.struct(
             c["start"].alias("start"), c["end"].alias("end"), F.lit("secret").alias("kind")))
@@ -220,10 +222,10 @@ def mask(text: str | None, spans: list[dict]) -> str | None:
 def mask_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with all personal data in ``text_col`` masked; other columns and rows stay.
 
-    Only documents with findings meet their spans in a join. Rows that repeat an
-    id must repeat its text as well; rows without an id are found by their text.
+    Only documents with findings meet their spans in a join, by a digest of id and text, so repeated ids and
+    rows without an id are treated like all others.
     """
-    rows = docs.withColumn("_row", row_ids(docs, id_col, text_col))
+    rows = docs.withColumn("_row", F.unhex(F.md5(F.concat_ws("\n", F.col(id_col).cast("string"), text_col))))
     found = find_personal_data(rows, text_col, "_row").where(F.size("spans") > 0).dropDuplicates(["_row"])
 
     @F.pandas_udf("string")

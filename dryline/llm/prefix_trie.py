@@ -39,7 +39,7 @@ def _conversations(turns: DataFrame, conversations: DataFrame | None) -> DataFra
         F.struct("turn", digest.alias("digest"), F.octet_length(text).cast("long").alias("size")).alias("turn"))
     if conversations is not None:
         rows = rows.unionByName(conversations.where("conv_id is not null").select(
-            F.col("conv_id").cast("long").alias("conv_id"), F.lit(None).cast(rows.schema["turn"].dataType).alias("turn")))
+            F.col("conv_id").cast("long").alias("conv_id")), allowMissingColumns=True)
     ordered = F.sort_array(F.collect_list("turn"))
     return rows.groupBy("conv_id").agg(ordered.alias("turns")).select(
         "conv_id", F.unhex(F.array_join("turns.digest", "")).alias("sequence"), F.col("turns.size").alias("sizes"))
@@ -88,8 +88,8 @@ def _with_neighbours(sequences: DataFrame) -> DataFrame:
     in_order = Window.orderBy("range")  # one row for each range
     around = edges.select("range", F.array(F.lag("last").over(in_order), F.lead("first").over(in_order)).alias("edges"))
     edges = around.select("range", F.explode("edges").alias("sequence")).where("sequence is not null")
-    return sequences.unionByName(edges.withColumns({"n_convs": F.lit(0).cast("long"), "conv_id": F.lit(0).cast("long")}),
-                                 allowMissingColumns=True)
+    none = F.lit(0).cast("long")
+    return sequences.unionByName(edges.withColumns({"n_convs": none, "conv_id": none}), allowMissingColumns=True)
 
 
 def _shared_turns(a: bytes, b: bytes) -> int:

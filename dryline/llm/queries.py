@@ -117,4 +117,5 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     """Write every page to a new archive, read the archive back, and say what it holds of each page."""
     path = f"{checkpoint_root(spark)}/corpus/archive-{uuid.uuid4().hex}"
     warc.write_archive(read_table(spark, location, "pages").select("page_id", "url", "html"), path)
-    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
