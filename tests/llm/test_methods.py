@@ -101,6 +101,18 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_keeps_chapters_named_like_furniture():
+    for part, expected in (
+            ('<h2 id="related-work">Related work</h2>', "Related work"),
+            ('<h2 id="how-to-subscribe">How to subscribe</h2>', "How to subscribe"),
+            ('<section id="comments-in-python"><p>Start them with a hash.</p></section>', "Start them with a hash."),
+            ('<p>Read <a title="the hidden costs">this report</a>.</p>', "Read this report."),
+            ("<p data-x=it's>One</p><p>It doesn't end.</p>", "One\n\nIt doesn't end."),
+            ("<p title='a > b' class=x>Two</p>", "Two"),
+            ('<div id="comments-section"><p>First!</p></div><p hidden>x</p><p style="display: none">y</p>', "")):
+        assert main_text(f"<body><article><p>Before.</p>{part}</article></body>") == f"Before.\n\n{expected}".strip()
+
+
 def test_licences_are_found_inside_other_text():
     scanner = LicenceScanner()
     for name, text in TEMPLATES:
