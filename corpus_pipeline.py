@@ -16,11 +16,14 @@ from dryline.llm.text import bound_batches, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones show; set ``lang`` to what was read."""
+    """Drop documents without a letter, and set ``lang`` to the language read from the text.
+
+    Documents in a script that no labelled language uses stay, with the ``lang`` they came with.
+    """
     bound_batches(spark)
     found = language.identify_languages(docs, language.fit_language_model(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(
-        docs.columns)
+    lang = F.when(F.col("familiar") >= 0.5, F.col("lang_pred")).otherwise(F.col("lang"))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", lang).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
