@@ -8,6 +8,7 @@ from dryline.operators import eventlog
 from dryline.plans.lifecycle import _us
 from dryline.plans.maintenance import PERIOD_START
 from dryline.plans.runs import PERIOD_END
+from dryline.sources import sinks
 from dryline.sources.tables import load_tables
 
 
@@ -18,8 +19,13 @@ def build_plant_log(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ingest_telemetry(spark: SparkSession, location: str) -> DataFrame:
-    """Log rows of the telemetry job: accepted readings, rule triggers and switches."""
-    return eventlog.ingest_telemetry(load_tables(spark, location))["log"]
+    """The telemetry job: appends log rows of accepted readings, rule triggers and switches and the messages to
+    the devices, writes the table of latest values, and returns the log rows."""
+    done = eventlog.ingest_telemetry(load_tables(spark, location))
+    key = sinks.run_key(location, "ingest_telemetry")
+    sinks.write_snapshot(done["latest"].drop("seq"), "sensor_latest", key)
+    sinks.append(done["outbox"], "device_outbox", key)
+    return spark.read.parquet(sinks.append(done["log"], "event_log", key))
 
 
 def policy_switch_outbox(spark: SparkSession, location: str) -> DataFrame:
