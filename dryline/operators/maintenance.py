@@ -45,7 +45,7 @@ def archive_plant_log(t: Tables, path: str) -> DataFrame:
     writes, so every row is stored once. Returns the per-day summary of what
     the archive holds."""
     (t.plant_log.withColumn("log_date", utc_date("created_at"))
-     .repartition("log_date")
+     .hint("rebalance", "log_date")  # a day that holds much of the log is split
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_date").parquet(path))
     stored = t.spark.read.parquet(path)
@@ -63,7 +63,7 @@ def batch_detail(t: Tables, as_of: Column) -> DataFrame:
                     "control_id", "control_name", "control_type", "status"))).alias("controls")))
     sensors = (telemetry.sensor_status(t).groupBy("dry_id")
                .agg(F.array_sort(F.collect_list(F.struct(
-                   "sensor_id", "sensor_type", "last_value", "updated_at"))).alias("sensor_data")))
+                   "sensor_id", "sensor_type", "threshold", "last_value", "updated_at"))).alias("sensor_data")))
     progress = phases.batch_progress(t, as_of).select(
         "batch_id", F.struct("elapsed_seconds", "phase_id", "phase_order", "total_duration_seconds",
                              "phase_remaining_seconds", "total_remaining_seconds")
@@ -73,8 +73,8 @@ def batch_detail(t: Tables, as_of: Column) -> DataFrame:
             .join(progress, "batch_id", "left")
             .select("batch_id", "status", "operation_mode", "dry_id", "recipe_id", "fruit_id",
                     "app_user_id", "start_time", "end_time", "elapsed_seconds",
-                    "threshold_enabled", "scheduled_start_time",
-                    F.coalesce("phases", F.array()).alias("phases"),
+                    "threshold_enabled", "is_customize", "scheduled_delay_seconds", "scheduled_start_time",
+                    "created_at", F.coalesce("phases", F.array()).alias("phases"),
                     F.coalesce("controls", F.array()).alias("controls"),
                     F.coalesce("sensor_data", F.array()).alias("sensor_data"),
                     "scheduled_phase_info"))

@@ -9,10 +9,14 @@ an append table (a rerun replaces that partition, so nothing is counted twice).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from dryline.session import checkpoint_root
 
@@ -74,7 +78,27 @@ def append(df: DataFrame, table: str, key: str) -> str:
 
 
 def write_partitioned(df: DataFrame, table: str, key: str, by: str) -> str:
-    """Write ``df`` under ``table`` for run ``key``, one folder per value of ``by``."""
+    """Write ``df`` under ``table`` for run ``key``, one folder per value of ``by``.
+
+    Rows are rebalanced by ``by``: small values share a task, and one that holds much of the data is split.
+    """
     path = f"{output_root(df.sparkSession)}/{table}/run={key}"
-    df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
     return path
+
+
+def add_empty_folders(path: str, values: DataFrame, rows: DataFrame) -> None:
+    """Give each value of the one column of ``values`` its folder under ``path``, with a file that has the columns
+    of ``rows`` and no row."""
+    by = values.columns[0]
+    schema = to_arrow_schema(rows.drop(by).schema)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = fs.FileSystem.from_uri(path)
+        for batch in batches:
+            for value in batch.column(0).to_pylist():
+                store.create_dir(f"{folder}/{by}={value}")
+                parquet.write_table(schema.empty_table(), f"{folder}/{by}={value}/empty.parquet", filesystem=store)
+            yield batch
+
+    values.mapInArrow(write, values.schema).write.format("noop").mode("overwrite").save()
