@@ -23,6 +23,7 @@ class Tables:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.newer: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.location}/{name}.parquet")
@@ -30,7 +31,8 @@ class Tables:
     def replaced(self, **tables: DataFrame) -> Tables:
         """The same bundle with newer versions of some stored tables."""
         out = Tables(self.spark, self.location)
-        vars(out).update(tables)
+        out.newer = {**self.newer, **tables}
+        vars(out).update(out.newer)
         return out
 
     # stored tables
