@@ -111,19 +111,30 @@ def _with_day_carry(events: DataFrame) -> DataFrame:
     return ev.join(carry, ["control_id", "_day"])
 
 
+def operator_commands(t: Tables, manual: DataFrame | None = None) -> DataFrame:
+    """Accepted manual commands and direct executes as (request_id, control_id, ts, source,
+    set_to); ``set_to`` NULL means toggle."""
+    m = manual if manual is not None else manual_control_actions(t)
+    return (m.where(F.col("accepted"))
+            .select("request_id", "control_id", "ts", F.lit("manual").alias("source"),
+                    F.col("status").alias("set_to"))
+            .unionByName(direct_executes(t)))
+
+
 def control_state_history(t: Tables, manual: DataFrame | None = None) -> DataFrame:
-    """Status of each device after every event, last write winning.
+    """Status of each device after every event, last write winning."""
+    return replay_commands(operator_commands(t, manual))
+
+
+def replay_commands(commands: DataFrame) -> DataFrame:
+    """Status of each device after every command in (ts, request_id) order.
 
     A toggle flips the status; the status after an event is the last
     absolute setting before it flipped once per toggle since. Each device's
     day of events starts from the status carried in from earlier days, and
     two windows per (device, day) finish the day.
     """
-    m = manual if manual is not None else manual_control_actions(t)
-    manual_events = (m.where(F.col("accepted"))
-                     .select("request_id", "control_id", "ts", F.lit("manual").alias("source"),
-                             F.col("status").alias("set_to")))
-    events = _with_day_carry(manual_events.unionByName(direct_executes(t)))
+    events = _with_day_carry(commands)
     order = Window.partitionBy("control_id", "_day").orderBy("ts", "request_id")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     is_set = F.col("set_to").isNotNull()

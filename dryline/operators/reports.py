@@ -43,8 +43,8 @@ def incident_report(t: Tables) -> DataFrame:
                  count_when(style == "device_action").alias("device_actions")))
 
 
-def device_utilization(t: Tables) -> DataFrame:
-    """Rule-driven activations and deactivations per device.
+def device_utilization(t: Tables, visible: DataFrame | None = None) -> DataFrame:
+    """Rule-driven activations and deactivations per device, of all dryers or the ``visible`` ones.
 
     Only policy action messages carry an arrow (``-> active``), so manual,
     phase and direct actions count nowhere.
@@ -55,15 +55,16 @@ def device_utilization(t: Tables) -> DataFrame:
               .groupBy("control_id")
               .agg(count_when(msg.contains("-> active")).alias("activate_count"),
                    count_when(msg.contains("-> inactive")).alias("deactivate_count")))
-    return (t.control_device.select("control_id", "control_name", "control_type")
+    controls = t.control_device if visible is None else scope.keep_visible(t.control_device, visible, "dry_id")
+    return (controls.select("control_id", "control_name", "control_type")
             .join(counts, "control_id", "left")
             .select("control_id", "control_name", "control_type",
                     _zero("activate_count"), _zero("deactivate_count")))
 
 
-def quality_report(t: Tables) -> DataFrame:
-    """Per run: mean logged temperature and humidity values carried by rows
-    tagged with the run, and its manual device actions."""
+def quality_report(t: Tables, visible: DataFrame | None = None) -> DataFrame:
+    """Per run, of all dryers or the ``visible`` ones: mean logged temperature and humidity
+    values carried by rows tagged with the run, and its manual device actions."""
     log = (t.plant_log.where(F.col("batch_id").isNotNull())
            .join(t.sensor_device.select("sensor_id", "sensor_type"), "sensor_id", "left"))
     typ = F.col("sensor_type")
@@ -73,7 +74,8 @@ def quality_report(t: Tables) -> DataFrame:
                       count_when((F.col("log_style") == "device_action")
                                  & F.col("message").startswith("Manual action"))
                       .alias("manual_actions")))
-    return (t.batch_run.select("batch_id", "dry_id")
+    runs = t.batch_run if visible is None else scope.keep_visible(t.batch_run, visible, "dry_id")
+    return (runs.select("batch_id", "dry_id")
             .join(per_batch, "batch_id", "left")
             .select("batch_id", "dry_id", "avg_temperature", "avg_humidity",
                     _zero("manual_actions")))

@@ -61,6 +61,11 @@ def accessible_dryers(t: Tables) -> DataFrame:
     return everything.unionByName(operator_dryers(t)).distinct()
 
 
+def dryers_of(t: Tables, app_user_id: int) -> DataFrame:
+    """The dryers one user may see, as ``dry_id``."""
+    return accessible_dryers(t).where(F.col("app_user_id") == app_user_id).select("dry_id")
+
+
 def with_access(df: DataFrame, t: Tables, user_col: str, dry_col: str,
                 out: str = "has_access") -> DataFrame:
     """Add boolean ``out``: the user in ``user_col`` may act on the dryer in
@@ -132,3 +137,16 @@ def keep_visible(df: DataFrame, visible: DataFrame, dry_col: str,
         return scoped
     loose = df.where(keep_unattributed).join(vis.limit(1), how="left_semi")
     return scoped.unionByName(loose)
+
+
+def matching(df: DataFrame, since=None, until=None, **wanted) -> DataFrame:
+    """Rows whose columns equal the ``wanted`` values and whose ``created_at`` lies between
+    ``since`` and ``until``, both included; None asks for nothing."""
+    for name, value in wanted.items():
+        if value is not None:
+            df = df.where(F.col(name) == value)
+    if since is not None:
+        df = df.where(F.col("created_at") >= F.lit(since).cast("timestamp"))
+    if until is not None:
+        df = df.where(F.col("created_at") <= F.lit(until).cast("timestamp"))
+    return df

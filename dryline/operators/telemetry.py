@@ -184,45 +184,51 @@ def run_buckets(runs: DataFrame) -> DataFrame:
             .withColumn("_bucket", F.explode(F.sequence(first, F.greatest(first, last)))))
 
 
+def running_pieces(runs: DataFrame) -> DataFrame:
+    """Hourly pieces of time without overlaps, each with the run that counts in it.
+
+    Within each (dryer, hour) the starts and ends of runs cut time into pieces. Of the runs that
+    cover a piece, the latest start counts, then the largest batch_id. Columns: ``_rdry``, ``_rb``,
+    ``_from``, ``_to`` (NULL: open) and ``_run``.
+    """
+    row = F.struct("start_time", "batch_id", "end_time", "recipe_id", "threshold_enabled")
+    hours = (run_buckets(runs).groupBy(F.col("dry_id").alias("_rdry"), F.col("_bucket").alias("_rb"))
+             .agg(F.collect_list(row).alias("_runs")))
+    cuts = F.array_sort(F.array_distinct(F.array_compact(F.concat("_runs.start_time", "_runs.end_time"))))
+    pieces = F.transform(F.col("_cuts"), lambda at, i: F.struct(
+        at.alias("from"), F.try_element_at("_cuts", i + 2).alias("to"),
+        F.array_max(F.filter("_runs", lambda r: (r["start_time"] <= at)
+                             & (r["end_time"].isNull() | (at < r["end_time"])))).alias("run")))
+    return (hours.withColumn("_cuts", cuts).select("_rdry", "_rb", F.explode(pieces).alias("p"))
+            .where(F.col("p.run").isNotNull())
+            .select("_rdry", "_rb", F.col("p.from").alias("_from"), F.col("p.to").alias("_to"),
+                    F.col("p.run").alias("_run")))
+
+
 def attach_runs(events: DataFrame, runs: DataFrame, ts_col: str, dry_col: str) -> DataFrame:
     """Give each event the run covering it on its dryer: start_time <= ts and
     (end_time NULL or ts < end_time); the latest start, then the largest
     batch_id, when several cover it. Adds ``run`` (a struct, NULL if none).
 
-    Events and runs meet on (dryer, hour bucket), so an event is compared only
-    with runs of its own hour, and a hot dryer's events spread over many keys.
-    Every event falls in exactly one bucket, so the pick of the best run is
-    grouped by (dryer, bucket, event) and reuses the join's partitioning.
-    ``events`` needs a unique ``_eid`` column.
+    Events meet the runs' pieces on (dryer, hour), so a hot dryer's events spread over many
+    keys. Pieces do not overlap: an event matches one at most, and nothing is grouped afterwards.
     """
     horizon = events.agg(F.max(ts_col).alias("_horizon"))
-    b = (run_buckets(runs.select("batch_id", "dry_id", "start_time", "end_time", "recipe_id",
-                                 "threshold_enabled").crossJoin(horizon))
-         .select(F.col("dry_id").alias("_rdry"), F.col("_bucket").alias("_rb"),
-                 F.struct("start_time", "batch_id", "end_time", "recipe_id",
-                          "threshold_enabled").alias("_run")))
-    w = RUN_BUCKET_SECONDS * 1_000_000
-    cols = [c for c in events.columns]
-    e = (events.withColumn("_bucket", F.floor(micros(ts_col) / F.lit(w)).cast("bigint"))
-         .withColumn("_edry", F.col(dry_col)))
+    pieces = running_pieces(runs.crossJoin(horizon))
+    hour = F.floor(micros(ts_col) / F.lit(RUN_BUCKET_SECONDS * 1_000_000)).cast("bigint")
     ts = F.col(ts_col)
-    covers = ((F.col("_edry") == F.col("_rdry")) & (F.col("_bucket") == F.col("_rb"))
-              & (F.col("_run.start_time") <= ts)
-              & (F.col("_run.end_time").isNull() | (ts < F.col("_run.end_time"))))
-    picked = (e.join(b, covers, "left")
-              .groupBy("_edry", "_bucket", "_eid")
-              .agg(F.first(F.struct(*[F.col(c) for c in cols if c != "_eid"])).alias("_e"),
-                   F.max_by("_run", F.struct(F.col("_run.start_time"), F.col("_run.batch_id")))
-                   .alias("run")))
-    return picked.select("_eid", *[F.col("_e." + c).alias(c) for c in cols if c != "_eid"], "run")
+    covers = ((F.col("_edry") == F.col("_rdry")) & (F.col("_hour") == F.col("_rb"))
+              & (F.col("_from") <= ts) & (F.col("_to").isNull() | (ts < F.col("_to"))))
+    return (events.withColumn("_hour", hour).withColumn("_edry", F.col(dry_col))
+            .join(pieces, covers, "left")
+            .select(*events.columns, F.col("_run").alias("run")))
 
 
 def attach_running_batch(t: Tables, accepted: DataFrame | None = None) -> DataFrame:
     """Each accepted broker reading with the run going on its sensor's dryer."""
     acc = accepted if accepted is not None else deadband_filter(t).where(F.col("updated"))
     r = (acc.select("seq", "sensor_id", "ts", "value")
-         .join(t.sensor_device.select("sensor_id", "dry_id"), "sensor_id", "left")
-         .withColumn("_eid", F.col("seq")))
+         .join(t.sensor_device.select("sensor_id", "dry_id"), "sensor_id", "left"))
     out = attach_runs(r, t.batch_run, "ts", "dry_id")
     return out.select("seq", "sensor_id", "dry_id", "ts", "value",
                       F.col("run.batch_id").alias("batch_id"),
