@@ -3,12 +3,15 @@ run attribution and climate series."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.errors import AnalysisException
 
 from dryline.functions.time import ts_lit
+from dryline.operators import forecast
 from dryline.operators import telemetry as tm
 from dryline.session import cut_lineage
 from dryline.sources import sinks
@@ -247,3 +250,11 @@ def sensor_silence_report(spark: SparkSession, location: str, start: str = "2026
 
 def phase_climate_deviation(spark: SparkSession, location: str) -> DataFrame:
     return tm.phase_climate_deviation(load_tables(spark, location))
+
+
+def climate_forecast(spark: SparkSession, location: str, first: str = "2026-03-23",
+                     last: str = "2026-03-29") -> DataFrame:
+    days = [(dt.date.fromisoformat(day) - dt.date(1970, 1, 1)).days for day in (first, last)]
+    end = dt.date.fromisoformat(last) + dt.timedelta(days=1)
+    return forecast.climate_forecast(load_tables(spark, location), ts_lit(f"{first} 00:00:00"),
+                                     ts_lit(f"{end} 00:00:00"), *days)
