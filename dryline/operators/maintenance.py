@@ -104,7 +104,13 @@ DOMAINS = {
     ("batch_run", "status"): S.BATCH_STATUSES,
     ("batch_run", "operation_mode"): S.OPERATION_MODES,
     ("plant_log", "log_style"): S.LOG_STYLES,
+    ("policy_condition", "cp_operator"): S.CP_OPERATORS,
+    ("policy_action", "action_type"): S.ACTION_TYPES,
+    ("phase_action", "action_type"): S.ACTION_TYPES,
 }
+# Lists stored inside other tables: the table that holds them and their own key.
+PARTS = {"policy_condition": ("policy_rule", "condition_id"), "policy_action": ("policy_rule", "action_id"),
+         "phase_action": ("recipe_doc", "action_id"), "user_scope": ("app_user", "scope_id")}
 
 
 def _issue(df: DataFrame, table: str, key: Column, rule: str, column: str) -> DataFrame:
@@ -112,33 +118,37 @@ def _issue(df: DataFrame, table: str, key: Column, rule: str, column: str) -> Da
                      F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
+def _key_of(name: str) -> Column:
+    """What identifies a row of a table or of a list inside one."""
+    if name == "feed_map":
+        return F.concat_ws("/", F.col("broker"), F.col("feed"))
+    return F.col(PARTS[name][1] if name in PARTS else KEYS[name])
+
+
+def row_issues(df: DataFrame, name: str) -> DataFrame:
+    """Rows that break a required, domain, length or grant rule of table ``name``: all rules are
+    tested in one pass over ``df``, and only rows with a fault give any output."""
+    rules = [("required", c, F.col(c).isNull()) for c in REQUIRED.get(name, [])]
+    if name in KEYS:
+        rules.append(("required", KEYS[name], F.col(KEYS[name]).isNull()))
+    rules += [("domain", c, ~F.col(c).isin(*values)) for (owner, c), values in DOMAINS.items() if owner == name]
+    rules += [("length", c, F.length(c) > limit) for c, limit in S.MAX_LENGTHS.get(name, {}).items()]
+    if name == "user_scope":
+        rules.append(("grant", "area_id/dry_id", F.col("area_id").isNull() == F.col("dry_id").isNull()))
+    broken = F.array_compact(F.array(*[
+        F.when(fault, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+        for rule, column, fault in rules]))
+    return (df.select(_key_of(name).cast("string").alias("row_key"), F.explode(broken).alias("broken"))
+            .select(F.lit(PARTS.get(name, [name])[0]).alias("table_name"), "row_key", "broken.*"))
+
+
 def validate_plant_tables(t: Tables) -> DataFrame:
     """Rows of the stored tables that break a required, domain, length,
     uniqueness, reference or grant rule: (table_name, row_key, rule, column_name)."""
-    checks: list[DataFrame] = []
-
-    def key_of(table: str) -> Column:
-        k = KEYS.get(table)
-        return F.col(k) if k else F.concat_ws("/", F.col("broker"), F.col("feed"))
-
-    for table, cols in REQUIRED.items():
-        df = getattr(t, table)
-        for c in cols:
-            checks.append(_issue(df.where(F.col(c).isNull()), table, key_of(table), "required", c))
+    checks = [row_issues(getattr(t, name), name) for name in [*REQUIRED, *PARTS]]
     for table, key in KEYS.items():
-        df = getattr(t, table)
-        checks.append(_issue(df.where(F.col(key).isNull()), table, F.lit(None), "required", key))
-        dup = df.groupBy(key).count().where(F.col("count") > 1)
+        dup = getattr(t, table).groupBy(key).count().where(F.col("count") > 1)
         checks.append(_issue(dup, table, F.col(key), "unique", key))
-    for (table, column), values in DOMAINS.items():
-        df = getattr(t, table)
-        checks.append(_issue(df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values)),
-                             table, key_of(table), "domain", column))
-    for table, limits in S.MAX_LENGTHS.items():
-        df = getattr(t, table)
-        for column, limit in limits.items():
-            checks.append(_issue(df.where(F.length(column) > limit), table, key_of(table),
-                                 "length", column))
     email = t.app_user.groupBy("email").count().where(F.col("count") > 1)
     checks.append(_issue(email, "app_user", F.col("email"), "unique", "email"))
     names = (t.recipe_doc.groupBy("fruit_name").agg(F.countDistinct("fruit_id").alias("n"))
@@ -153,12 +163,6 @@ def validate_plant_tables(t: Tables) -> DataFrame:
                              (t.policy_action, "action_id", "policy_rule")):
         dup = view.groupBy(key).count().where(F.col("count") > 1)
         checks.append(_issue(dup, table, F.col(key), "unique", key))
-    checks.append(_issue(t.policy_condition.where(~F.col("cp_operator").isin(*S.CP_OPERATORS)),
-                         "policy_rule", F.col("condition_id"), "domain", "cp_operator"))
-    checks.append(_issue(t.policy_action.where(~F.col("action_type").isin(*S.ACTION_TYPES)),
-                         "policy_rule", F.col("action_id"), "domain", "action_type"))
-    checks.append(_issue(t.phase_action.where(~F.col("action_type").isin(*S.ACTION_TYPES)),
-                         "recipe_doc", F.col("action_id"), "domain", "action_type"))
 
     def dangling(df, col, target, target_col, table, key):
         ref = target.select(F.col(target_col).alias("_ref")).distinct()
@@ -169,8 +173,8 @@ def validate_plant_tables(t: Tables) -> DataFrame:
         (t.dryer, "area_id", t.area, "area_id", "dryer", F.col("dry_id")),
         (t.sensor_device, "dry_id", t.dryer, "dry_id", "sensor_device", F.col("sensor_id")),
         (t.control_device, "dry_id", t.dryer, "dry_id", "control_device", F.col("control_id")),
-        (t.feed_map, "sensor_id", t.sensor_device, "sensor_id", "feed_map", key_of("feed_map")),
-        (t.feed_map, "dry_id", t.dryer, "dry_id", "feed_map", key_of("feed_map")),
+        (t.feed_map, "sensor_id", t.sensor_device, "sensor_id", "feed_map", _key_of("feed_map")),
+        (t.feed_map, "dry_id", t.dryer, "dry_id", "feed_map", _key_of("feed_map")),
         (t.policy_rule, "phase_id", t.phase, "phase_id", "policy_rule", F.col("policy_id")),
         (t.policy_condition, "sensor_id", t.sensor_device, "sensor_id", "policy_rule",
          F.col("condition_id")),
@@ -190,8 +194,4 @@ def validate_plant_tables(t: Tables) -> DataFrame:
         (t.plant_log, "app_user_id", t.app_user, "app_user_id", "plant_log", F.col("log_id")),
     ]
     checks.extend(dangling(*r) for r in refs)
-    one_target = F.col("area_id").isNull() == F.col("dry_id").isNull()
-    checks.append(_issue(t.user_scope.where(one_target), "app_user", F.col("scope_id"), "grant",
-                         "area_id/dry_id"))
     return reduce(DataFrame.unionByName, checks)
-
