@@ -88,3 +88,26 @@ def test_initial_state_is_compared_first(spark):
     got = decided(deadband(r, w, initial=init))
     assert got == model(readings, {1: 1.0}, {1: 50.0})
     assert got[1] == (False, "below_sensor_threshold")
+
+
+def test_readings_are_worked_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(number):
+        worked_out.add(1)
+        return number
+
+    readings = [(i, i % 3, i, float(i * 7 % 11)) for i in range(300)]
+    widths = {0: 2.0, 1: 5.0, 2: 0.5}
+    r, w = frames(spark, readings, widths)
+    found = deadband(r.withColumn("value", value("value")), w, partitions=4)
+    assert decided(found) == decided(found) == model(readings, widths)
+    assert worked_out.value == len(readings)
+
+
+def test_further_columns_stay_with_their_readings(spark):
+    readings = [(i, 1, i, float(i % 5)) for i in range(60)]
+    r, w = frames(spark, readings, {1: 2.0})
+    got = deadband(r.withColumn("source", F.concat(F.lit("s"), "seq")), w, partitions=3, keep=("source",))
+    assert {(x.seq, x.source) for x in got.collect()} == {(i, f"s{i}") for i in range(60)}
