@@ -104,7 +104,7 @@ def climate_forecast(t: Tables, start: Column, end: Column, first_day: int, last
     lone = wanted.where(F.col("wave").isNull()).select(
         "sensor_id", (F.col("ts") - ahead).alias("ts"), F.lit((1 << 63) - 1).alias("seq"), F.col("seq").alias("asked"))
     last = asof_last(history.join(lone.select("sensor_id").distinct(), "sensor_id", "left_semi"), lone,
-                     "sensor_id", "asked", "last_value").select(F.col("asked").alias("seq"), "last_value")
+                     "sensor_id", "last_value").select(F.col("asked").alias("seq"), "last_value")
     old_enough = F.col("first_ts") <= F.col("ts") - ahead
     return (wanted.join(first, "sensor_id").join(last, "seq", "left")
             .select("seq", "sensor_id", "ts", "value",

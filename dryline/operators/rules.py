@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dryline.functions.time import floor_seconds_between
 from dryline.operators import phases
 from dryline.operators.ordered import asof_last
+from dryline.session import written
 from dryline.sources.tables import Tables
 
 
@@ -45,38 +46,41 @@ def evaluate_policies(t: Tables, attached: DataFrame, accepted: DataFrame) -> Da
                       F.col("phase.phase_id").alias("phase_id"),
                       F.col("phase.phase_order").alias("phase_order")))
     policies = (t.policy_rule.where(F.col("is_active"))
-                .select("policy_id", "policy_type", "phase_id", "conditions"))
-    candidates = (in_run.join(policies, "phase_id")
-                  .where(~((F.col("policy_type") == "threshold")
-                           & ~F.coalesce(F.col("threshold_enabled"), F.lit(False)))))
-    sensor_dryer = t.sensor_device.select(F.col("sensor_id").alias("cond_sensor"),
-                                          F.col("dry_id").alias("cond_dry"))
-    conds = (candidates.select("seq", "policy_id", "ts", "dry_id",
-                               F.explode("conditions").alias("c"))
-             .select("seq", "policy_id", "ts", "dry_id",
-                     F.col("c.condition_id").alias("condition_id"),
-                     F.col("c.sensor_id").alias("cond_sensor"),
-                     F.col("c.value").alias("cond_value"),
-                     F.col("c.cp_operator").alias("op"))
-             .join(sensor_dryer, "cond_sensor")
-             .where(F.col("cond_dry") == F.col("dry_id")))
-    probes = (conds.select(F.col("cond_sensor").alias("sensor_id"), "ts", "seq").distinct()
-              .withColumn("_probe", F.struct(F.col("seq").alias("s"),
-                                             F.col("sensor_id").alias("k"))))
-    values = accepted.select("sensor_id", "ts", "seq", "value")
-    latest = (asof_last(values, probes, "sensor_id", "_probe", "latest")
-              .select(F.col("sensor_id").alias("cond_sensor"), "seq", "latest"))
-    tested = (conds.join(latest, ["cond_sensor", "seq"], "left")
-              .withColumn("holds", compare(F.col("op"), F.col("latest"), F.col("cond_value")))
-              .groupBy("seq", "policy_id")
-              .agg(F.count(F.lit(1)).alias("n_conds"), F.bool_and("holds").alias("all_hold")))
-    outcome = (F.when(F.coalesce(F.col("n_conds"), F.lit(0)) == 0, F.lit("skipped"))
-               .when(F.col("all_hold"), F.lit("fired")))
-    return (candidates.drop("conditions").join(tested, ["seq", "policy_id"], "left")
-            .withColumn("outcome", outcome)
-            .where(F.col("outcome").isNotNull())
-            .select("seq", "policy_id", "batch_id", "phase_id", "phase_order", "outcome",
-                    "sensor_id", "value", "dry_id", "ts"))
+                .select("policy_id", "policy_type", "phase_id"))
+    # Which conditions count depends on the policy and the dryer alone.
+    conditions = (t.policy_condition
+                  .join(t.sensor_device.select("sensor_id", "dry_id"), "sensor_id")
+                  .groupBy("policy_id", "dry_id")
+                  .agg(F.collect_list(F.struct(F.col("sensor_id").alias("sensor"), F.col("value").alias("limit"),
+                                               F.col("cp_operator").alias("op"))).alias("conditions")))
+    # A condition on the reading's own sensor tests the reading; only others need a latest value.
+    own_hold = F.forall("conditions", lambda c: (c["sensor"] != F.col("sensor_id"))
+                        | compare(c["op"], F.col("value"), c["limit"]))
+    others = F.filter("conditions", lambda c: c["sensor"] != F.col("sensor_id"))
+    columns = ["seq", "policy_id", "batch_id", "phase_id", "phase_order", "outcome", "sensor_id", "value",
+               "dry_id", "ts"]
+    candidates = written(
+        in_run.join(policies, "phase_id")
+        .where(~((F.col("policy_type") == "threshold")
+                 & ~F.coalesce(F.col("threshold_enabled"), F.lit(False))))
+        .join(conditions, ["policy_id", "dry_id"], "left")
+        .where(F.col("conditions").isNull() | own_hold)
+        .withColumn("others", others)
+        .withColumn("outcome", F.when(F.col("conditions").isNull(), F.lit("skipped"))
+                    .when(F.size("others") == 0, F.lit("fired")))
+        .select(*columns, "others"))
+    reading = F.struct("sensor_id", "value").alias("reading")
+    probes = (candidates.where(F.col("outcome").isNull())
+              .select("seq", "ts", "policy_id", "batch_id", "phase_id", "phase_order", "dry_id", reading,
+                      F.explode("others").alias("c"))
+              .select("*", F.col("c.sensor").alias("sensor_id")))
+    values = (accepted.select("sensor_id", "ts", "seq", "value")
+              .join(t.policy_condition.select("sensor_id").distinct(), "sensor_id", "left_semi"))
+    fired = (asof_last(values, probes, "sensor_id", "latest")
+             .groupBy("seq", "ts", "policy_id", "batch_id", "phase_id", "phase_order", "dry_id", "reading")
+             .agg(F.bool_and(compare(F.col("c.op"), F.col("latest"), F.col("c.limit"))).alias("holds"))
+             .where("holds").withColumn("outcome", F.lit("fired")).select("*", "reading.*").select(*columns))
+    return candidates.where(F.col("outcome").isNotNull()).select(*columns).unionByName(fired)
 
 
 def policy_device_actions(t: Tables, evaluations: DataFrame) -> DataFrame:
