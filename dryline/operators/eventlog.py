@@ -4,7 +4,7 @@ texts, numbered in event order.
 Readings, rule triggers, device actions, lifecycle events and audit events
 come from the jobs that decide them; this module only shapes them. Ids follow
 (created_at, origin, policy, action) order and are assigned with a
-range-partitioned global position, never one global window.
+position counted by time buckets, never one global window.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from dryline.operators import changes, controls, lifecycle, rules
 from dryline.operators import telemetry as tm
-from dryline.operators.ordered import global_position
-from dryline.session import cut_lineage
+from dryline.operators.ordered import position_in_time
+from dryline.session import cut_lineage, written
 from dryline.sources.tables import Tables
 
 LOG_COLUMNS = ["log_style", "message", "created_at", "batch_id", "sensor_id", "control_id",
@@ -72,10 +72,8 @@ def reading_events(t: Tables) -> tuple[DataFrame, DataFrame]:
     Readings of both sources pass one deadband in stream order; the stream
     position serves as the tie-breaking sequence number."""
     merged = tm.merged_reading_stream(t)
-    decided = tm.deadband_filter(
-        t, merged.select(F.col("stream_position").alias("seq"), "ts", "sensor_id", "value"))
-    accepted = (decided.where(F.col("updated"))
-                .join(merged.select(F.col("stream_position").alias("seq"), "source"), "seq"))
+    decided = tm.deadband_filter(t, merged.withColumnRenamed("stream_position", "seq"), keep=("source",))
+    accepted = decided.where(F.col("updated"))
     return accepted.select("seq", "sensor_id", "ts", "value"), reading_rows(accepted)
 
 
@@ -92,7 +90,8 @@ def rule_events(t: Tables, accepted: DataFrame,
     """(policy switches, log rows of triggers and switches) for accepted readings;
     ``values`` (default: the accepted readings) feed the conditions' latest values."""
     attached = tm.attach_running_batch(t, accepted)
-    ev = rules.evaluate_policies(t, attached, accepted if values is None else values)
+    # Triggers and switches both come from the evaluations.
+    ev = written(rules.evaluate_policies(t, attached, accepted if values is None else values))
     pol = t.policy_rule.select("policy_id", "policy_name", "policy_type")
     ev = ev.join(pol, "policy_id")
     fired = F.concat(F.lit("Policy "), F.col("policy_name"), F.lit(" triggered ("),
@@ -241,7 +240,7 @@ def ingest_telemetry(t: Tables) -> dict[str, DataFrame]:
 
 def number_log(rows: DataFrame) -> DataFrame:
     """Assign increasing log ids in event order."""
-    numbered = global_position(rows, _ORDER, "log_id")
+    numbered = position_in_time(rows, _ORDER, "log_id")
     return numbered.select("log_id", *LOG_COLUMNS)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from dryline.operators import telemetry as tm
-from dryline.operators.ordered import global_position, prior_max
+from dryline.operators.ordered import global_position, position_in_time, prior_max
 from dryline.sources.tables import load_tables
 from tests.conftest import data_root
 
@@ -56,6 +56,13 @@ def test_global_position_is_a_dense_rank_of_the_order(spark):
     assert sorted((r.k, r.pos) for r in rows) == [(k, k + 1) for k in range(3000)]
 
 
+def test_position_in_time_ranks_rows_of_all_buckets_and_without_a_time(spark):
+    df = spark.range(0, 3000).select(((F.col("id") * 37) % 3000).alias("k")).withColumn(
+        "ts", F.when(F.col("k") >= 10, F.timestamp_seconds(F.floor(F.col("k") / 3) * 97)))
+    rows = position_in_time(df, ["ts", "k"], "pos").collect()
+    assert sorted((r.k, r.pos) for r in rows) == [(k, k + 1) for k in range(3000)]
+
+
 def test_lateness_against_running_max(spark):
     t = load_tables(spark, os.path.join(data_root(), "odd"))
     m = tm.message_lateness(t.mqtt_message.select("seq", "ts"), block_rows=4096)
