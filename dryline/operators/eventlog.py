@@ -249,5 +249,7 @@ def build_plant_log(t: Tables, period_start_us: int, as_of_us: int) -> DataFrame
     accepted, readings = reading_events(t)
     _, rule_rows = rule_events(t, accepted)
     replay = cut_lineage(t.spark, lifecycle.replay_lifecycle(t, period_start_us, as_of_us))
-    parts = [readings, rule_rows, control_events(t), lifecycle_events(t, replay), audit_events(t)]
-    return number_log(reduce(DataFrame.unionByName, parts))
+    # The numbering reads its rows twice; those decided from requests are worked out once.
+    requested = written(reduce(DataFrame.unionByName,
+                               [control_events(t), lifecycle_events(t, replay), audit_events(t)]))
+    return number_log(readings.unionByName(rule_rows).unionByName(requested))
