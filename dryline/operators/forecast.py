@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dryline.functions.time import MICROS_PER_DAY, micros
 from dryline.operators import telemetry
 from dryline.operators.ordered import asof_last
+from dryline.session import written
 from dryline.sources.tables import Tables
 
 AHEAD_SECONDS = 1800
@@ -79,7 +80,8 @@ def climate_forecast(t: Tables, start: Column, end: Column, first_day: int, last
     no reading that is half an hour old, and 0 if all of those are broken.
     """
     kinds = t.sensor_device.where(F.col("sensor_type").isin(*PLAUSIBLE)).select("sensor_id", "sensor_type")
-    readings = telemetry.decode_mqtt_feed(t).select("seq", "sensor_id", "ts", "value").join(kinds, "sensor_id")
+    readings = written(telemetry.decode_mqtt_feed(t).select("seq", "sensor_id", "ts", "value")
+                       .join(kinds, "sensor_id"))
     sound = F.lit(False)
     for kind, (low, high) in PLAUSIBLE.items():
         sound = sound | ((F.col("sensor_type") == kind) & F.col("value").between(low, high))
@@ -88,9 +90,9 @@ def climate_forecast(t: Tables, start: Column, end: Column, first_day: int, last
             .groupBy("sensor_id", F.floor(micros("ts") / (BIN_SECONDS * 1_000_000)).alias("bin"))
             .agg(F.avg(micros("ts")).alias("at"), F.median("value").alias("value")))
     key = t.sensor_device.schema["sensor_id"].dataType.simpleString()
-    waves = bins.groupBy("sensor_id").applyInPandas(
+    waves = written(bins.groupBy("sensor_id").applyInPandas(
         _waves(first_day, last_day), f"sensor_id {key}, day bigint, frequency double, mean double, cosine double, "
-                                     "sine double, low double, high double")
+                                     "sine double, low double, high double"))
     seconds = micros("ts") / 1e6 - F.col("day") * DAY
     angle = 2 * np.pi * F.col("frequency") * seconds
     wave = F.col("mean") + F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle)
