@@ -12,6 +12,7 @@ from dryline.functions import json as J
 from dryline.functions.time import micros, utc_date
 from dryline.operators import controls, scope
 from dryline.operators.rules import compare
+from dryline.session import written
 from dryline.sources.tables import Tables
 
 #: The dashboard's filters in the order in which a filter set names them.
@@ -92,8 +93,9 @@ def alarm_chatter_report(t: Tables, accepted: DataFrame, period_end: Column) ->
     for each condition.
     """
     condition = ["policy_id", "condition_id"]
-    readings = _with_neighbours(accepted.select("sensor_id", "ts", "seq", "value"), ["sensor_id"], ["ts", "seq"],
-                                {"before": "value"}, {"next_ts": "ts"})
+    watched = accepted.join(t.policy_condition.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    readings = written(_with_neighbours(watched.select("sensor_id", "ts", "seq", "value"), ["sensor_id"],
+                                        ["ts", "seq"], {"before": "value"}, {"next_ts": "ts"}))
     rules = t.policy_condition.select(*condition, "sensor_id", F.col("value").alias("limit"), "cp_operator")
     end = micros(period_end)
     tested = (readings.join(rules, "sensor_id")
