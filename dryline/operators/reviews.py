@@ -133,11 +133,11 @@ def device_override_report(t: Tables, policy_actions: DataFrame, phase_actions:
 
     switched = F.when(F.col("action_type") == "activate", F.lit("active")).otherwise(F.lit("inactive"))
     entered = phase_actions.where(F.col("applied") & F.col("entered_at").isNotNull())
-    every = reduce(DataFrame.unionByName, [
+    every = written(reduce(DataFrame.unionByName, [
         commands(policy_actions, "policy", "ts", F.col("status"), "seq", "policy_id", "action_id"),
         commands(entered, "phase", "entered_at", switched, "batch_id", "action_id"),
-        commands(controls.operator_commands(t), F.col("source"), "ts", F.col("set_to"), "request_id")])
-    history = _with_neighbours(controls.replay_commands(every), ["control_id"], ["ts", "request_id"],
+        commands(controls.operator_commands(t), F.col("source"), "ts", F.col("set_to"), "request_id")]))
+    history = _with_neighbours(written(controls.replay_commands(every)), ["control_id"], ["ts", "request_id"],
                                {"status_before": "status", "source_before": "source"}, {})
     source, changed = F.col("source"), F.col("status") != F.coalesce("status_before", F.lit("inactive"))
     counts = [f"{s}_commands" for s in ("policy", "phase", "manual", "execute")] + ["status_changes", "overrides"]
