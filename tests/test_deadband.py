@@ -111,3 +111,15 @@ def test_further_columns_stay_with_their_readings(spark):
     r, w = frames(spark, readings, {1: 2.0})
     got = deadband(r.withColumn("source", F.concat(F.lit("s"), "seq")), w, partitions=3, keep=("source",))
     assert {(x.seq, x.source) for x in got.collect()} == {(i, f"s{i}") for i in range(60)}
+
+
+def test_accepted_only_returns_the_readings_that_update_their_sensor(spark):
+    rnd = random.Random(5)
+    readings = [(i, rnd.choice([1, 1, 1, 2, 3, 9]), i, float(rnd.randrange(12))) for i in range(400)]
+    widths = {1: 4.0, 2: None, 3: 2.5}
+    r, w = frames(spark, readings, widths)
+    without_value = r.limit(5).select((F.col("seq") + 1000).alias("seq"), "sensor_id", "ts",
+                                      F.lit(None).cast("double").alias("value"))
+    expected = {seq: found for seq, found in model(readings, widths).items() if found[0]}
+    for parts in (1, 6):
+        assert decided(deadband(r.union(without_value), w, partitions=parts, accepted_only=True)) == expected
