@@ -29,6 +29,19 @@ def compare(op: Column, left: Column, right: Column) -> Column:
         .otherwise(F.lit(False)), F.lit(False))
 
 
+def sensors_of_rules(t: Tables) -> DataFrame:
+    """Sensors of the dryers that have a sensor tested by an active policy.
+
+    A policy fires on a run only if a condition counts on the run's dryer, so the
+    readings of all other sensors switch nothing.
+    """
+    sensors = t.sensor_device.select("sensor_id", "dry_id")
+    tested = (t.policy_rule.where(F.col("is_active"))
+              .select(F.explode("conditions.sensor_id").alias("sensor_id")))
+    dryers = sensors.join(tested, "sensor_id", "left_semi").select("dry_id")
+    return sensors.join(dryers, "dry_id", "left_semi").select("sensor_id")
+
+
 def evaluate_policies(t: Tables, attached: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per (reading, policy) that fires or is skipped.
 

@@ -47,7 +47,7 @@ def alarm_chatter_report(spark: SparkSession, location: str) -> DataFrame:
 
 def device_override_report(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
-    return reviews.device_override_report(t, rules.policy_device_actions(t, evaluations(t)),
+    return reviews.device_override_report(t, rules.policy_device_actions(t, evaluations(t, rules.sensors_of_rules(t))),
                                           phases.phase_entry_actions(t, ts_lit(PERIOD_END)))
 
 

@@ -14,9 +14,9 @@ from dryline.plans.runs import PERIOD_END
 from dryline.sources.tables import Tables, load_tables
 
 
-def evaluations(t: Tables) -> DataFrame:
-    """Policy evaluations of every accepted broker reading inside a run."""
-    accepted = tm.deadband_filter(t).where(F.col("updated"))
+def evaluations(t: Tables, sensors: DataFrame | None = None) -> DataFrame:
+    """Policy evaluations of every accepted broker reading inside a run; of ``sensors`` only, if given."""
+    accepted = tm.deadband_filter(t, tm.mapped_messages(t, sensors=sensors), accepted_only=True)
     attached = tm.attach_running_batch(t, accepted)
     return rules.evaluate_policies(t, attached, accepted)
 
@@ -27,7 +27,7 @@ def evaluate_policies(spark: SparkSession, location: str) -> DataFrame:
 
 def policy_device_actions(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
-    return rules.policy_device_actions(t, evaluations(t))
+    return rules.policy_device_actions(t, evaluations(t, rules.sensors_of_rules(t)))
 
 
 def policy_hit_counts(spark: SparkSession, location: str) -> DataFrame:
