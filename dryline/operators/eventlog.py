@@ -72,8 +72,8 @@ def reading_events(t: Tables) -> tuple[DataFrame, DataFrame]:
     Readings of both sources pass one deadband in stream order; the stream
     position serves as the tie-breaking sequence number."""
     merged = tm.merged_reading_stream(t)
-    decided = tm.deadband_filter(t, merged.withColumnRenamed("stream_position", "seq"), keep=("source",))
-    accepted = decided.where(F.col("updated"))
+    accepted = tm.deadband_filter(t, merged.withColumnRenamed("stream_position", "seq"), keep=("source",),
+                                  accepted_only=True)
     return accepted.select("seq", "sensor_id", "ts", "value"), reading_rows(accepted)
 
 
@@ -213,6 +213,16 @@ def audit_events(t: Tables) -> DataFrame:
     return c.unionByName(a)
 
 
+def policy_switches(t: Tables) -> DataFrame:
+    """The switches that ``rule_events`` finds for ``reading_events``, without any log rows.
+
+    Readings are numbered in the whole stream; past that, only those that can fire a policy go on."""
+    readings = (tm.merged_reading_stream(t).withColumnRenamed("stream_position", "seq")
+                .join(rules.sensors_of_rules(t), "sensor_id", "left_semi"))
+    accepted = tm.deadband_filter(t, readings, accepted_only=True)
+    return rules.policy_device_actions(t, rules.evaluate_policies(t, tm.attach_running_batch(t, accepted), accepted))
+
+
 def switch_outbox(t: Tables, switches: DataFrame) -> DataFrame:
     """Broker messages telling devices the status a policy switched them to."""
     feeds = (t.feed_map.where(F.col("dry_id").isNotNull() & F.col("control_type").isNotNull())

@@ -31,6 +31,4 @@ def ingest_telemetry(spark: SparkSession, location: str) -> DataFrame:
 def policy_switch_outbox(spark: SparkSession, location: str) -> DataFrame:
     """Broker messages telling devices the status fired policies switched them to."""
     t = load_tables(spark, location)
-    accepted, _ = eventlog.reading_events(t)
-    switches, _ = eventlog.rule_events(t, accepted)
-    return eventlog.switch_outbox(t, switches)
+    return eventlog.switch_outbox(t, eventlog.policy_switches(t))

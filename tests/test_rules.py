@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from dryline.operators import controls, rules
+from dryline.operators import controls, eventlog, phases, rules
 from dryline.operators import telemetry as tm
 from dryline.plans.rules import evaluations
 from dryline.sources.tables import load_tables
@@ -68,6 +68,30 @@ def test_evaluate_policies_matches_model(spark):
     assert any(o == "fired" for _, _, o in expected)
 
 
+def test_only_sensors_beside_a_tested_one_can_fire_policies(spark):
+    t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
+    sensors = rules.sensors_of_rules(t)
+    dry = {r.sensor_id: r.dry_id for r in t.sensor_device.collect()}
+    tested = {dry.get(c.sensor_id) for p in t.policy_rule.collect() if p.is_active for c in p.conditions}
+    assert {r.sensor_id for r in sensors.collect()} == {s for s, d in dry.items() if d in tested}
+    every = rules.policy_device_actions(t, evaluations(t)).collect()
+    assert every and sorted(rules.policy_device_actions(t, evaluations(t, sensors)).collect()) == sorted(every)
+
+
+def test_switches_keep_the_place_of_their_reading_in_the_whole_stream(spark):
+    t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
+    accepted, _ = eventlog.reading_events(t)
+    switches, _ = eventlog.rule_events(t, accepted)
+    found = sorted(eventlog.policy_switches(t).collect())
+    assert found and found == sorted(switches.collect())
+
+
+def test_readings_meet_recipe_timelines_without_a_shuffle_by_recipe(spark):
+    t = load_tables(spark, os.path.join(data_root(), "sf0.01"))
+    runs = t.batch_run.join(phases.recipe_timelines(t), "recipe_id")
+    assert "SortMergeJoin" not in runs._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_control_history_matches_model(spark):
     t = load_tables(spark, os.path.join(data_root(), "odd"))
     manual = {r.request_id: r for r in controls.manual_control_actions(t).collect()}
